@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from plantline.functions.dates import date_lookup
 from plantline.operators import files, ingest, performance, reconcile, reports, spc, validate
-from plantline.session import materialize
+from plantline.session import materialize, new_work_dir
 from plantline.sources.drop_tables import PRODUCTION, DropTables, date_texts, read_drop_tables
 
 
@@ -262,3 +262,109 @@ def production_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_delivery_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     """Delivery records stored more than once."""
     return reconcile.repeated_delivery_lines(ingest.delivery_table(_tables(spark, folder)))
+
+
+# Stored loads and the daily run
+
+
+def _loaded_warehouse(spark: SparkSession, folder: str, options=None):
+    from plantline.plans.warehouse import Warehouse
+
+    tables = _tables(spark, folder)
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"), options)
+    warehouse.declare()
+    warehouse.load_batch(tables, warehouse.new_files(tables.files), warehouse.next_batch_id())
+    return warehouse
+
+
+def ingest_production_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every production export into a new warehouse; return its production table."""
+    return _loaded_warehouse(spark, folder).production()
+
+
+def ingest_delivery_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivery export into a new warehouse; return its delivery table."""
+    return _loaded_warehouse(spark, folder).deliveries()
+
+
+def ingest_delivery_files_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load deliveries keeping the first line per (date, SKU, store)."""
+    from plantline.plans.warehouse import LoadOptions
+
+    return _loaded_warehouse(spark, folder, LoadOptions(dedupe_deliveries=True)).deliveries()
+
+
+def ingest_production_raw_key_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load production keyed on the date text as written."""
+    from plantline.plans.warehouse import LoadOptions
+
+    return _loaded_warehouse(spark, folder, LoadOptions(production_key="text")).production()
+
+
+def daily_operations(warehouse, tables: DropTables) -> DataFrame:
+    """One run of the daily sequence on ``warehouse``: load, check, report.
+
+    New files load first; the SPC check then reads the stored production
+    table and stores new alerts; the report is built from the same table.
+    A failure in loading does not stop the later steps, which then run on
+    what is stored.
+    """
+    import logging
+
+    warehouse.declare()
+    try:
+        fresh = warehouse.new_files(tables.files)
+        warehouse.load_batch(tables, fresh, warehouse.next_batch_id())
+    except Exception:  # a bad batch must not stop the check and the report
+        logging.getLogger(__name__).exception("loading new files failed")
+    warehouse.check_spc()
+    status = warehouse._last_status
+    checked = status.agg(
+        F.count(F.lit(1)).alias("skus_checked"),
+        F.count_if("is_breached").alias("skus_breached"),
+    )
+    summary = reports.report_summary(warehouse.production()).select(
+        "report_date",
+        "qty_produced",
+        "qty_good",
+        "yield_pct",
+    )
+    # Both sides have one row, so the cross product is a single row.
+    return summary.join(F.broadcast(checked), how="inner")
+
+
+def daily_operations_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new exports, check every SKU, build the latest-day report; one summary row."""
+    from plantline.plans.warehouse import Warehouse
+
+    tables = _tables(spark, folder)
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
+    return daily_operations(warehouse, tables)
+
+
+def spc_monitor_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports, check every SKU and store alerts; return the current alerts."""
+    return _loaded_warehouse(spark, folder).check_spc()
+
+
+def daily_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the exports and build the latest-day report rows with labels."""
+    return _loaded_warehouse(spark, folder).daily_report()
+
+
+# Exports
+
+
+def export_production_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the production table as drop-folder CSV; return the files read back."""
+    from plantline.sources.csv_files import export_production
+
+    return export_production(_production(spark, folder), new_work_dir(spark, "export"))
+
+
+def export_delivery_csv_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the delivery table as drop-folder CSV; return the files read back."""
+    from plantline.sources.csv_files import export_deliveries
+
+    deliveries = ingest.delivery_table(_tables(spark, folder))
+    return export_deliveries(deliveries, new_work_dir(spark, "export"))

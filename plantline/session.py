@@ -73,7 +73,7 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "table") -> DataFrame:
+def materialize(df: DataFrame, label: str = "table", under: str | None = None) -> DataFrame:
     """Compute ``df`` once, write it to the shared folder and read it back.
 
     Used for small derived tables (such as the production table, one row per
@@ -82,6 +82,13 @@ def materialize(df: DataFrame, label: str = "table") -> DataFrame:
     executor never forces the whole input to be recomputed.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, label)
+    path = f"{under.rstrip('/')}/{label}" if under else new_work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created earlier in the same run."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
