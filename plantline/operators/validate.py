@@ -85,8 +85,12 @@ def check_lines(lines: DataFrame, target: str, dates: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per ``(file_id, line_no)``: repeated copies of a line count once."""
-    return lines.dropDuplicates(["file_id", "line_no"])
+    """One row per ``(file_id, line_no)``: repeated copies of a line count once.
+
+    Copies of a line are equal in every column, so a plain ``distinct`` keeps
+    exactly one; it aggregates map-side before its shuffle.
+    """
+    return lines.distinct()
 
 
 def checked_lines(tables: DropTables, target: str) -> DataFrame:
