@@ -107,6 +107,9 @@ def _style_date(text: Column, style: _Style) -> Column:
     return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+_PARSE_CACHE: dict[str, Column] = {}
+
+
 def parse_date_text(text: Column | str) -> Column:
     """Calendar date named by ``text``, or NULL when no accepted style fits.
 
@@ -115,6 +118,8 @@ def parse_date_text(text: Column | str) -> Column:
     numbers take one or two digits, and month names ignore case. Meant for
     distinct texts; see ``with_parsed_date`` for a column of a large table.
     """
+    if isinstance(text, str) and text in _PARSE_CACHE:
+        return _PARSE_CACHE[text]
     col = F.col(text) if isinstance(text, str) else text
 
     def parse(trimmed: Column) -> Column:
@@ -122,7 +127,11 @@ def parse_date_text(text: Column | str) -> Column:
 
     # Evaluated inside a higher-order function: the expression is large and
     # runs once per distinct text, so interpreting it beats compiling it.
-    return F.get(F.transform(F.array(F.trim(col)), parse), 0)
+    parsed = F.get(F.transform(F.array(F.trim(col)), parse), 0)
+    if isinstance(text, str):
+        # The expression is unresolved, so one copy serves every DataFrame.
+        _PARSE_CACHE[text] = parsed
+    return parsed
 
 
 def date_lookup(texts: DataFrame, text: str) -> DataFrame:

@@ -60,28 +60,19 @@ def check_lines(lines: DataFrame, target: str, dates: DataFrame) -> DataFrame:
     names = VALUE_COLUMNS[target]
     qty_pos = QUANTITY_POSITIONS[target]
     parsed = with_parsed_date(lines.withColumn("date_text", _field(0)), "date_text", "_date", dates)
-    parsed = parsed.withColumns(
-        {f"_q{i}": parse_quantity(_field(i)) for i in qty_pos}
-    )
+    qty = {i: parse_quantity(_field(i)) for i in qty_pos}
     reason = (
         F.when(F.size("fields") != width, F.lit(WRONG_WIDTH))
         .when(F.exists("fields", is_missing), F.lit(MISSING_FIELD))
         .when(F.col("_date").isNull(), F.lit(BAD_DATE))
-        .when(reduce(operator.or_, [F.col(f"_q{i}").isNull() for i in qty_pos]), F.lit(BAD_QUANTITY))
+        .when(reduce(operator.or_, [q.isNull() for q in qty.values()]), F.lit(BAD_QUANTITY))
     )
-    checked = parsed.withColumn("reason", reason)
-    ok = F.col("reason").isNull()
-    values = {names[0]: F.when(ok, F.col("_date"))}
+    ok = reason.isNull()
+    values = [F.when(ok, F.col("_date")).alias(names[0])]
     for i in range(1, width):
-        src = F.col(f"_q{i}") if i in qty_pos else _field(i)
-        values[names[i]] = F.when(ok, src)
+        values.append(F.when(ok, qty[i] if i in qty else _field(i)).alias(names[i]))
     keep = [c for c in lines.columns if c != "fields"]
-    return checked.select(
-        *keep,
-        "date_text",
-        "reason",
-        *[values[n].alias(n) for n in names],
-    )
+    return parsed.select(*keep, "date_text", reason.alias("reason"), *values)
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

@@ -50,9 +50,13 @@ def read_drop_tables(spark: SparkSession, folder: str) -> DropTables:
     """Read ``drop_files``, ``production_log`` and ``delivery_log`` Parquet tables."""
     base = folder.rstrip("/")
     return DropTables(
-        files=spark.read.parquet(f"{base}/drop_files.parquet"),
-        production_log=spark.read.parquet(f"{base}/production_log.parquet"),
-        delivery_log=spark.read.parquet(f"{base}/delivery_log.parquet"),
+        files=spark.read.schema(DROP_FILES_SCHEMA).parquet(f"{base}/drop_files.parquet"),
+        production_log=spark.read.schema(PRODUCTION_LOG_SCHEMA).parquet(
+            f"{base}/production_log.parquet"
+        ),
+        delivery_log=spark.read.schema(DELIVERY_LOG_SCHEMA).parquet(
+            f"{base}/delivery_log.parquet"
+        ),
     )
 
 
