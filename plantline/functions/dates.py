@@ -146,14 +146,9 @@ def date_lookup(texts: DataFrame, text: str) -> DataFrame:
 def with_parsed_date(df: DataFrame, text: str, name: str, lookup: DataFrame) -> DataFrame:
     """Add column ``name``: the date that column ``text`` names, or NULL.
 
-    ``lookup`` maps texts to dates (see ``date_lookup``); texts it does not
-    hold are parsed row by row, so the result never depends on its coverage.
+    ``lookup`` maps texts to dates (see ``date_lookup``) and must hold every
+    non-NULL value of ``text``; the join keeps the row path free of the
+    parse itself.
     """
-    keyed = lookup.select(
-        F.col(lookup.columns[0]).alias(text),
-        F.col("parsed").alias("_dt_parsed"),
-        F.lit(True).alias("_dt_hit"),
-    )
-    joined = df.join(keyed, text, "left")
-    parsed = F.when(F.col("_dt_hit"), F.col("_dt_parsed")).otherwise(parse_date_text(text))
-    return joined.withColumn(name, parsed).drop("_dt_parsed", "_dt_hit")
+    keyed = lookup.select(F.col(lookup.columns[0]).alias(text), F.col("parsed").alias(name))
+    return df.join(keyed, text, "left")

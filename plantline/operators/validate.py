@@ -27,7 +27,7 @@ from plantline.sources.drop_tables import (
     LINE_WIDTH,
     PRODUCTION,
     DropTables,
-    date_texts,
+    first_field_texts,
     target_lines,
 )
 
@@ -63,7 +63,9 @@ def check_lines(lines: DataFrame, target: str, dates: DataFrame) -> DataFrame:
     qty = {i: parse_quantity(_field(i)) for i in qty_pos}
     reason = (
         F.when(F.size("fields") != width, F.lit(WRONG_WIDTH))
-        .when(F.exists("fields", is_missing), F.lit(MISSING_FIELD))
+        # The width is known to be right here, so each position is tested directly.
+        .when(reduce(operator.or_, [is_missing(_field(i)) for i in range(width)]),
+              F.lit(MISSING_FIELD))
         .when(F.col("_date").isNull(), F.lit(BAD_DATE))
         .when(reduce(operator.or_, [q.isNull() for q in qty.values()]), F.lit(BAD_QUANTITY))
     )
@@ -91,7 +93,7 @@ def checked_lines(tables: DropTables, target: str) -> DataFrame:
     value columns. Keeping copies avoids a shuffle where the consumer is
     indifferent to them (first-wins keys).
     """
-    dates = date_lookup(date_texts(tables), "date")
+    dates = date_lookup(first_field_texts(tables), "date")
     return check_lines(target_lines(tables, target), target, dates)
 
 

@@ -31,7 +31,7 @@ from plantline.sources.drop_tables import (
     DELIVERY,
     PRODUCTION,
     DropTables,
-    date_texts,
+    first_field_texts,
     export_lines,
     routed_files,
 )
@@ -170,7 +170,7 @@ class Warehouse:
         lines = export_lines(tables).join(
             landed.select("file_id", "dropped_at", "target"), "file_id"
         )
-        dates = date_lookup(date_texts(tables), "date")
+        dates = date_lookup(first_field_texts(tables), "date")
         prod = check_lines(
             lines.filter(F.col("target") == PRODUCTION).drop("target"), PRODUCTION, dates
         )

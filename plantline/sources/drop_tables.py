@@ -84,12 +84,23 @@ def routed_files(files: DataFrame) -> DataFrame:
     )
 
 
+def _no_fields() -> Column:
+    return F.array().cast("array<string>")
+
+
 def _line_fields(log: DataFrame, columns: list[str]) -> DataFrame:
-    fields = F.concat(
-        F.array_compact(F.array(*[F.col(c) for c in columns])),
-        F.coalesce(F.split(F.col("extra"), ",", -1), F.array().cast("array<string>")),
-    )
-    return log.select("file_id", "line_no", fields.alias("fields"))
+    # Plain concat of conditional one-element arrays keeps the projection in
+    # whole-stage code generation (array_compact would run a lambda per row).
+    present = [
+        F.when(F.col(c).isNotNull(), F.array(F.col(c))).otherwise(_no_fields()) for c in columns
+    ]
+    extra = F.coalesce(F.split(F.col("extra"), ",", -1), _no_fields())
+    return log.select("file_id", "line_no", F.concat(*present, extra).alias("fields"))
+
+
+def _first_field(log: DataFrame, columns: list[str]) -> DataFrame:
+    first = F.coalesce(*[F.col(c) for c in columns], F.get(F.split(F.col("extra"), ",", -1), 0))
+    return log.select(first.alias("date"))
 
 
 def export_lines(tables: DropTables) -> DataFrame:
@@ -118,3 +129,13 @@ def target_lines(tables: DropTables, target: str) -> DataFrame:
 def date_texts(tables: DropTables) -> DataFrame:
     """The date column of both logs, one row per line, as column ``date``."""
     return tables.production_log.select("date").unionByName(tables.delivery_log.select("date"))
+
+
+def first_field_texts(tables: DropTables) -> DataFrame:
+    """Every line's first field (the one read as its date), as column ``date``.
+
+    This is the ``date`` column except on lines where that column is NULL.
+    """
+    return _first_field(tables.production_log, PRODUCTION_LOG_FIELDS).unionByName(
+        _first_field(tables.delivery_log, DELIVERY_LOG_FIELDS)
+    )
