@@ -49,6 +49,20 @@ SQL_FOR_QUERY = {
     "repeated_delivery_lines": "repeated_delivery_lines",
     "production_key_conflicts": "production_key_conflicts",
     "missing_production_days": "missing_production_days",
+    "sku_day_performance": "sku_day_performance",
+    "sku_period_performance": "sku_period_performance",
+    "sku_cumulative_performance": "sku_cumulative_performance",
+    "daily_scorecard": "daily_scorecard",
+    "reject_table": "reject_table",
+    "report_summary_history": "report_summary_history",
+    "spc_status_as_of": "spc_status_as_of",
+    "spc_series": "spc_series",
+    "spc_alert_history": "spc_alert_history",
+    "spc_breach_counts": "spc_breach_counts",
+    "late_arrivals": "late_arrivals",
+    "export_production_csv": "export_production_csv",
+    "export_delivery_csv": "export_delivery_csv",
+    "daily_report_run": "daily_report_run",
 }
 
 
