@@ -63,6 +63,7 @@ SQL_FOR_QUERY = {
     "export_production_csv": "export_production_csv",
     "export_delivery_csv": "export_delivery_csv",
     "daily_report_run": "daily_report_run",
+    "dashboard_sku_views": "dashboard_sku_views",
 }
 
 
