@@ -9,14 +9,20 @@ integer, so the best fit is the lowest set bit from the needed length on.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from plantline.llm.words import Remembered, load_tokenizer, split_pieces
+from plantline.llm.words import (
+    Remembered,
+    load_tokenizer,
+    special_texts,
+    split_pieces,
+    split_words,
+)
 
 SEQUENCE_TOKENS = 4_096
 OPEN_SEQUENCES = 256
@@ -77,17 +83,24 @@ def _encoder(path: str) -> Remembered:
     """Token ids of a piece of text as little-endian 32-bit numbers."""
     if path not in _ENCODED:
         tokenizer = load_tokenizer(path)
+        special, tokenize = special_texts(tokenizer), tokenizer.model.tokenize
+
+        def packed(ids: list[int]) -> bytes:
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        words = Remembered(lambda word: packed([token.id for token in tokenize(word)]))
 
         def encode(piece: str) -> bytes:
-            ids = tokenizer.encode(piece, add_special_tokens=False).ids
-            return np.array(ids, "<u4").tobytes()
+            if any(text in piece for text in special):
+                return packed(tokenizer.encode(piece, add_special_tokens=False).ids)
+            return b"".join([words[word] for word in split_words(tokenizer, piece)])
 
         _ENCODED[path] = Remembered(encode)
     return _ENCODED[path]
 
 
 def _packer(path: str, capacity: int, most: int):
-    end = np.array([END_TOKEN], "<u4").tobytes()
+    end = struct.pack("<I", END_TOKEN)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = _encoder(path).__getitem__

@@ -18,32 +18,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plantline.llm.words import Remembered, load_tokenizer, split_pieces
+from plantline.llm.words import Remembered, load_tokenizer, special_texts, split_pieces, split_words
 
 _END = "</w>"
 
 
-def _byte_symbols() -> dict[int, str]:
-    """The character that stands for each byte: itself if printable, else one from 256 on."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in shown]
-    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
-
-
-_SYMBOLS = _byte_symbols()
-
-
 class PrefixCounter:
     """Token counts of prefixes for a BPE vocabulary whose words end in a marker."""
 
     def __init__(self, path: str):
         self._tokenizer = load_tokenizer(path)
         with open(path, encoding="utf-8") as file:
-            spec = json.load(file)
-        model = spec["model"]
+            model = json.load(file)["model"]
         merges = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
         self._ranks = {(a, b): i for i, (a, b) in enumerate(merges)}
-        self._special = [t["content"] for t in spec["added_tokens"]]
+        self._special = special_texts(self._tokenizer)
         vocab = model["vocab"]
         self._texts = {i: t for t, i in vocab.items()}
         # For each start of a token: the token it is inside a word, and at a word's end.
@@ -113,20 +102,13 @@ class PrefixCounter:
                         whole[end] = so_far
         return tuple(whole)
 
-    def _split(self, piece: str) -> list[str]:
-        """Words of a piece, in byte symbols."""
-        if piece.isalpha() and max(piece) < "\u0100":
-            return [piece.lower().encode().decode("latin-1").translate(_SYMBOLS)]
-        text = self._tokenizer.normalizer.normalize_str(piece)
-        return [word for word, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
     def _count_piece(self, piece: str) -> int:
         """Tokens of a piece without white space; a special token's text counts as one."""
         for special in self._special:
             if special in piece:
                 parts = piece.split(special)
                 return len(parts) - 1 + sum(self.pieces[p] for p in parts if p)
-        return sum(self._words[word][-1] for word in self._split(piece))
+        return sum(self._words[word][-1] for word in split_words(self._tokenizer, piece))
 
     def _piece_prefixes(self, piece: str) -> np.ndarray:
         """Tokens of every prefix of a piece, the empty one included."""

@@ -63,3 +63,26 @@ def load_tokenizer(path: str) -> Tokenizer:
         _LOADED[path].no_truncation()
         _LOADED[path].no_padding()
     return _LOADED[path]
+
+
+def _byte_symbols() -> dict[int, str]:
+    """The character that stands for each byte: itself if printable, else one from 256 on."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in shown]
+    return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
+
+
+_SYMBOLS = _byte_symbols()
+
+
+def special_texts(tokenizer: Tokenizer) -> list[str]:
+    """Texts that the tokenizer takes as one special token wherever they stand."""
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def split_words(tokenizer: Tokenizer, piece: str) -> list[str]:
+    """The words, in byte symbols, that a piece without special texts is encoded as."""
+    if piece.isalpha() and max(piece) < "\u0100":
+        return [piece.lower().encode().decode("latin-1").translate(_SYMBOLS)]
+    text = tokenizer.normalizer.normalize_str(piece)
+    return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
