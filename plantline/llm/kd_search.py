@@ -140,7 +140,10 @@ def top_k_inner_product(
     one of each.
     """
     vectors = vectors.select("id", "vector").filter("id is not null")
-    asked = queries.filter("id is not null").select(F.col("id").alias("query_id"), "vector")
+    # Renamed, so that Spark tells queries from vectors if both come from one table.
+    asked = queries.filter("id is not null").select(
+        F.col("id").alias("query_id"), F.col("vector").alias("vector")
+    )
     asked = asked.dropDuplicates(["query_id"])
     shards = max(1, math.ceil(vectors.count() / shard_rows))
     blocks = max(1, math.ceil(asked.count() / query_rows))
@@ -169,7 +172,8 @@ def top_k_inner_product(
         kth = F.when(F.size("best") == k, -F.element_at("best", -1)["minus"])
         floors = first.select("query_id", kth.alias("floor"))
         others = (
-            home.join(floors, "query_id", "left")
+            home.withColumn("vector", F.col("vector").alias("vector"))
+            .join(floors, "query_id", "left")
             .withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
             .withColumn("home", F.col("shard"))
             .withColumn("shard", spread(shards))

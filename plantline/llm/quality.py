@@ -136,7 +136,8 @@ def fit_quality(
     sample = docs.select("id", "text").join(F.broadcast(picked), "id")
     order = [F.xxhash64(F.lit(1), "id"), F.col("id"), F.col("text")]
     sample = sample.repartition(1).sortWithinPartitions(*order).select("text", "label")
-    return np.frombuffer(sample.mapInArrow(_trainer, "weights binary").first()[0], "float32")
+    trained = sample.mapInArrow(_trainer, "weights binary").first()
+    return np.frombuffer(trained[0], "float32") if trained else np.zeros(CONSTANT + 1, "float32")
 
 
 def quality_score(weights: np.ndarray, text: Column) -> Column:
