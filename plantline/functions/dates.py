@@ -66,21 +66,21 @@ class _Style:
 # One entry per DATE_FORMATS item, same order: whole-text regex and the
 # capture groups of year, month and day.
 _STYLES = [
-    _Style(rf"^{_Y4}-{_D12}-{_D12}$", 1, 2, 3),
-    _Style(rf"^{_Y4}/{_D12}/{_D12}$", 1, 2, 3),
-    _Style(rf"^{_D12}/{_D12}/{_Y4}$", 3, 1, 2),
-    _Style(rf"^{_D12}/{_D12}/{_Y4}$", 3, 2, 1),
-    _Style(rf"^{_D12}/{_D12}/{_Y2}$", 3, 1, 2, two_digit_year=True),
-    _Style(rf"^{_D12}-{_D12}-{_Y4}$", 3, 1, 2),
-    _Style(r"^(\d{4})(\d{2})(\d{2})$", 1, 2, 3),
-    _Style(rf"^{_D12}-{_ABBR}-{_Y4}$", 3, 2, 1, month_kind="abbr"),
-    _Style(rf"^{_D12}-{_ABBR}-{_Y2}$", 3, 2, 1, month_kind="abbr", two_digit_year=True),
-    _Style(rf"^{_ABBR} {_D12}, {_Y4}$", 3, 1, 2, month_kind="abbr"),
-    _Style(rf"^{_FULL} {_D12}, {_Y4}$", 3, 1, 2, month_kind="full"),
-    _Style(rf"^{_Y4}-{_D12}-{_D12} {_H24}:{_MIN}:{_MIN}$", 1, 2, 3),
-    _Style(rf"^{_Y4}-{_D12}-{_D12}T{_H24}:{_MIN}:{_MIN}$", 1, 2, 3),
-    _Style(rf"^{_D12}/{_D12}/{_Y4} {_H24}:{_MIN}$", 3, 1, 2),
-    _Style(rf"^{_D12}/{_D12}/{_Y4} {_H12}:{_MIN} (?i:[AP]M)$", 3, 1, 2),
+    _Style(rf"^{_Y4}-{_D12}-{_D12}\z", 1, 2, 3),
+    _Style(rf"^{_Y4}/{_D12}/{_D12}\z", 1, 2, 3),
+    _Style(rf"^{_D12}/{_D12}/{_Y4}\z", 3, 1, 2),
+    _Style(rf"^{_D12}/{_D12}/{_Y4}\z", 3, 2, 1),
+    _Style(rf"^{_D12}/{_D12}/{_Y2}\z", 3, 1, 2, two_digit_year=True),
+    _Style(rf"^{_D12}-{_D12}-{_Y4}\z", 3, 1, 2),
+    _Style(r"^(\d{4})(\d{2})(\d{2})\z", 1, 2, 3),
+    _Style(rf"^{_D12}-{_ABBR}-{_Y4}\z", 3, 2, 1, month_kind="abbr"),
+    _Style(rf"^{_D12}-{_ABBR}-{_Y2}\z", 3, 2, 1, month_kind="abbr", two_digit_year=True),
+    _Style(rf"^{_ABBR} {_D12}, {_Y4}\z", 3, 1, 2, month_kind="abbr"),
+    _Style(rf"^{_FULL} {_D12}, {_Y4}\z", 3, 1, 2, month_kind="full"),
+    _Style(rf"^{_Y4}-{_D12}-{_D12} {_H24}:{_MIN}:{_MIN}\z", 1, 2, 3),
+    _Style(rf"^{_Y4}-{_D12}-{_D12}T{_H24}:{_MIN}:{_MIN}\z", 1, 2, 3),
+    _Style(rf"^{_D12}/{_D12}/{_Y4} {_H24}:{_MIN}\z", 3, 1, 2),
+    _Style(rf"^{_D12}/{_D12}/{_Y4} {_H12}:{_MIN} (?i:[AP]M)\z", 3, 1, 2),
 ]
 
 

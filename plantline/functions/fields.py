@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
 # An optional minus, digits, and optionally a decimal point followed by zeros only.
-QUANTITY_PATTERN = r"^(-?\d+)(\.0+)?$"
+QUANTITY_PATTERN = r"^(-?\d+)(\.0+)?\z"
 
 
 def is_missing(field: Column) -> Column:

@@ -56,6 +56,12 @@ def long_date_label(d: Column | str) -> Column:
     return F.date_format(_c(d), "MMMM dd, yyyy")
 
 
+def period_label(start: Column | str, end: Column | str) -> Column:
+    """``Mar 02 to Mar 09, 2024``: only the end's year is shown."""
+    first, last = F.date_format(_c(start), "MMM dd"), F.date_format(_c(end), "MMM dd, yyyy")
+    return F.concat(first, F.lit(" to "), last)
+
+
 def alert_subject(sku: Column | str) -> Column:
     """E-mail subject line of an SPC alert for ``sku``."""
     return F.concat(F.lit(ALERT_SUBJECT_PREFIX), _c(sku))

@@ -3,7 +3,9 @@
 A window with no ``partitionBy`` moves every row into one task. These
 helpers instead sort with a range-partitioned shuffle, number rows inside
 each partition, and add the row counts of the earlier partitions, which is
-one small number per partition. Running maxima work the same way over
+one small number per partition. The sorted rows are stored first: a sort that
+Spark ran once for the counts and once for the rows could cut its partitions
+differently, and rows would be lost or numbered twice. Running maxima work the same way over
 fixed-size blocks of positions.
 """
 
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.session import materialize
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -23,6 +27,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     shuffle, so no task holds more than its range of the data.
     """
     tagged = df.orderBy(*order).withColumn("_row_id", F.monotonically_increasing_id())
+    tagged = materialize(tagged, "ordered")
     tagged = tagged.withColumn("_part", F.shiftright("_row_id", _ROW_BITS))
     # One row per partition: the number of rows before it.
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
@@ -51,10 +56,10 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
 def with_ranks(df: DataFrame, key: list[str], ranks: dict[str, list[Column]]) -> DataFrame:
     """Add one ``int`` rank column per entry of ``ranks`` (name to ordering).
 
-    Every rank is computed from ``df`` itself and joined back on ``key``,
-    which must identify rows, so the plan grows linearly with the number of
-    ranks and Spark reuses the shared input's shuffle output.
+    ``df`` is stored once; every rank is computed from that copy and joined
+    back on ``key``, which must identify rows.
     """
+    df = materialize(df, "unranked")
     out = df
     for name, order in ranks.items():
         ranked = with_rank(df, order, name).select(*key, name)

@@ -15,6 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plantline.functions.labels import period_label
 from plantline.functions.rates import defect_pct, good_units, yield_pct
 from plantline.operators.ordering import with_rank, with_ranks
 
@@ -143,10 +144,9 @@ def period_rows(
 ) -> DataFrame:
     """Rows from ``start`` to ``end`` inclusive, by default the default period.
 
-    A lone ``start`` means that one day.
+    A lone ``start`` or ``end`` means that one day.
     """
-    if start is not None and end is None:
-        end = start
+    start, end = (end if start is None else start), (start if end is None else end)
     lo = _day(start, default_period_start(production))
     hi = _day(end, latest_date(production))
     return production.filter(F.col("production_date").between(lo, hi))
@@ -175,6 +175,26 @@ def sku_period_performance(
     return with_view_ranks(sku_totals(rows))
 
 
+def sku_period_report(
+    production: DataFrame, skus: DataFrame, start: date | str, end: date | str | None = None
+) -> DataFrame:
+    """Volume and defect rate over a stated period for a list of SKUs, with the period's label.
+
+    ``skus`` has a column ``sku``; repeated and unknown SKUs change nothing. The
+    list is a table, so it may be as long as the plant's catalogue. A lone
+    ``start`` means that one day.
+    """
+    first, last = _day(start, F.lit(None)), _day(start if end is None else end, F.lit(None))
+    rows = production.filter(F.col("production_date").between(first, last))
+    return sku_totals(rows.join(skus.select("sku"), "sku", "left_semi")).select(
+        "sku",
+        period_label(first, last).alias("period_label"),
+        "qty_produced",
+        "qty_defective",
+        "defect_rate",
+    )
+
+
 def sku_cumulative_performance(
     production: DataFrame, day=None, skus: Sequence[str] | None = None
 ) -> DataFrame:

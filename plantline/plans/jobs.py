@@ -125,6 +125,15 @@ def sku_period_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     return performance.sku_period_performance(_production(spark, folder))
 
 
+def sku_period_report_job(
+    spark: SparkSession, folder: str, start: str = "2023-07-01", end: str = "2024-06-30"
+) -> DataFrame:
+    """Per-SKU volume and defect rate over a stated period, for every other SKU of the list."""
+    production = _production(spark, folder)
+    skus = performance.sku_list(production).filter("position % 2 = 1")
+    return performance.sku_period_report(production, skus, start, end)
+
+
 def sku_cumulative_performance_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per-SKU volume and defect rate over all history, with rankings."""
     return performance.sku_cumulative_performance(_production(spark, folder))

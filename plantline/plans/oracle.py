@@ -51,6 +51,7 @@ SQL_FOR_QUERY = {
     "missing_production_days": "missing_production_days",
     "sku_day_performance": "sku_day_performance",
     "sku_period_performance": "sku_period_performance",
+    "sku_period_performance_custom": "sku_period_report",
     "sku_cumulative_performance": "sku_cumulative_performance",
     "daily_scorecard": "daily_scorecard",
     "reject_table": "reject_table",

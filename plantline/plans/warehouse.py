@@ -136,15 +136,18 @@ class Warehouse:
 
     def new_files(self, files: DataFrame) -> DataFrame:
         """Dropped files not loaded by any batch yet."""
+        self.declare()
         return files.join(self.table("files").select("file_id"), "file_id", "left_anti")
 
     def load_batch(self, tables: DropTables, batch_files: DataFrame, batch_id: int) -> None:
         """Load the files of ``batch_files`` (``drop_files`` rows) as batch ``batch_id``.
 
-        Steps: route the files by name; give each a stamped landing name and
-        record it before any line is read; check every line, binding fields
-        by position; quarantine rejects; skip production keys stored by
-        earlier batches; append the new rows; write the ledger.
+        Steps: route the files by name, leaving out those that another batch
+        has loaded; give each a stamped landing name; check every line,
+        binding fields by position; quarantine rejects; skip production keys
+        stored by earlier batches; append the new rows; write the ledger;
+        record the files. If a step fails, the files are still new: the next
+        load gets the same batch id and replaces what was written.
         """
         self.declare()
         staging = new_work_dir(self.spark, f"batch-{batch_id}")
@@ -157,15 +160,25 @@ class Warehouse:
         batch = F.lit(batch_id).cast("bigint")
         stored_files = self.table("files").filter(F.col("batch_id") != batch_id)
         routed = routed_files(batch_files).filter(F.col("target").isin(PRODUCTION, DELIVERY))
+        routed = routed.join(stored_files.select("file_id"), "file_id", "left_anti")
         # Landing names: numbered over all files ever landed, in arrival order.
         seen = stored_files.select("file_id", "file_name", "dropped_at").unionByName(
             routed.select("file_id", "file_name", "dropped_at")
         )
         landing = file_ops.landing_names(seen).select("file_id", "landing_name")
         landed = materialize(
-            routed.join(landing, "file_id").withColumn("batch_id", batch), "landed"
+            routed.join(landing, "file_id").withColumn("batch_id", batch), "landed", staging
+        )
+        # The batch's range of file ids lets the scans skip the rest of the logs.
+        first, last = landed.agg(F.min("file_id"), F.max("file_id")).first()
+        if first is None:
+            return
+        in_batch = F.col("file_id").between(first, last)
+        tables = DropTables(
+            files=tables.files,
+            production_log=tables.production_log.filter(in_batch),
+            delivery_log=tables.delivery_log.filter(in_batch),
         )
-        self._write_batch("files", landed.select(*[c.split()[0] for c in FILES_SCHEMA.split(", ")]))
 
         lines = export_lines(tables).join(
             landed.select("file_id", "dropped_at", "target"), "file_id"
@@ -201,7 +214,9 @@ class Warehouse:
         stored = self.table("production").filter(F.col("batch_id") != batch_id).select(*key)
         new_rows = winners.join(stored, key, "left_anti").withColumn("batch_id", batch)
         new_rows = materialize(
-            new_rows.select(*[c.split()[0] for c in PRODUCTION_SCHEMA.split(", ")]), "new_rows"
+            new_rows.select(*[c.split()[0] for c in PRODUCTION_SCHEMA.split(", ")]),
+            "new_rows",
+            staging,
         )
         self._write_batch("production", new_rows)
 
@@ -213,12 +228,12 @@ class Warehouse:
             stored_d = self.table("deliveries").filter(F.col("batch_id") != batch_id)
             kept = kept.join(stored_d.select(*dkey), dkey, "left_anti")
         else:
-            stored_d = self.table("deliveries").filter(F.col("batch_id") != batch_id)
-            kept = accepted_d.join(stored_d.select("file_id", "line_no"), ["file_id", "line_no"],
-                                   "left_anti")
+            # Files of other batches were left out above, so no stored line can repeat.
+            kept = accepted_d
         kept = materialize(
             kept.select(*ingest.DELIVERY_TABLE_COLUMNS).withColumn("batch_id", batch),
             "new_deliveries",
+            staging,
         )
         self._write_batch("deliveries", kept)
 
@@ -248,6 +263,8 @@ class Warehouse:
             )
         )
         self._write_batch("ledger", ledger.withColumn("batch_id", batch))
+        # Last, as the mark of a complete load: files of a failed one stay new.
+        self._write_batch("files", landed.select(*[c.split()[0] for c in FILES_SCHEMA.split(", ")]))
 
     def next_batch_id(self) -> int:
         """One more than the highest batch id stored, or 1."""

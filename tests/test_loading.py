@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from plantline.functions.dates import parse_date_text
+from plantline.functions.fields import parse_quantity
 from plantline.operators import files as file_ops
 from plantline.operators import ingest, validate
 from plantline.plans.warehouse import LoadOptions, Warehouse
@@ -161,3 +164,50 @@ def test_warehouse_spc_alerts_stored_once(spark):
     stored = wh.table("alerts").collect()
     assert len(stored) == 1
     assert stored[0]["subject"] == "URGENT: SPC Control Limit Breached - SKU_X"
+
+
+_STORED = ["production", "deliveries", "rejects", "ledger", "files"]
+
+
+def _stored(warehouse):
+    return {name: sorted(map(str, warehouse.table(name).collect())) for name in _STORED}
+
+
+def _load_new(warehouse, tables):
+    warehouse.load_batch(tables, warehouse.new_files(tables.files), warehouse.next_batch_id())
+
+
+@pytest.mark.parametrize("broken", _STORED)
+def test_failed_load_is_made_good_by_the_next(spark, monkeypatch, broken):
+    tables = _tables(spark)
+    clean = Warehouse(spark, new_work_dir(spark, "clean"))
+    _load_new(clean, tables)
+    warehouse = Warehouse(spark, new_work_dir(spark, "broken"))
+    write = Warehouse._write_batch
+
+    def fail(self, name, rows):
+        if name == broken:
+            raise OSError("storage is full")
+        write(self, name, rows)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Warehouse, "_write_batch", fail)
+        with pytest.raises(OSError):
+            _load_new(warehouse, tables)
+    _load_new(warehouse, tables)
+    assert _stored(warehouse) == _stored(clean)
+
+
+def test_loading_files_again_changes_nothing(spark):
+    tables = _tables(spark)
+    warehouse = Warehouse(spark, new_work_dir(spark, "again"))
+    warehouse.load_batch(tables, tables.files, 1)
+    before = _stored(warehouse)
+    warehouse.load_batch(tables, tables.files, 2)
+    assert _stored(warehouse) == before
+
+
+def test_texts_are_matched_whole(spark):
+    fields = spark.createDataFrame([("500\n", "2024-03-09\n"), ("500", "2024-03-09")], "q string, d string")
+    got = fields.select(parse_quantity(F.col("q")), parse_date_text(F.col("d"))).collect()
+    assert [tuple(r) for r in got] == [(None, None), (500, dt.date(2024, 3, 9))]

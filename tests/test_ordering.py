@@ -41,3 +41,32 @@ def test_prior_max_across_blocks(spark):
     for i, v in sorted(rows):
         assert got[i] == best
         best = v if best is None else max(best, v)
+
+
+def test_many_rows_with_more_columns_keep_every_row(spark):
+    rows = spark.range(125_000).select(
+        "id",
+        (F.xxhash64("id") % 1000).alias("v"),
+        F.concat(F.lit("export_"), F.sha2(F.col("id").cast("string"), 256)).alias("name"),
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.col("id").cast("string")).alias("g"),
+    )
+    numbered = with_position(rows, [F.asc("v"), F.asc("id")], "pos")
+    assert _places(numbered, "pos") == (125_000, 125_000, 125_000, 1, 125_000)
+    grouped = with_group_position(rows, ["g"], [F.asc("id")], "pos").filter("g = 'hot'")
+    assert _places(grouped, "pos") == (41_667, 41_667, 41_667, 1, 41_667)
+    prior = with_prior_max(rows, [F.asc("id")], "id", "before", block_rows=1_000)
+    wrong = prior.filter("id > 0 and not before <=> id - 1")
+    assert prior.count() == 125_000 and wrong.count() == 0
+
+
+def _places(rows, name):
+    """Rows, distinct rows, distinct places, first and last place, all columns read."""
+    return tuple(
+        rows.agg(
+            F.count("name"),
+            F.count_distinct("id", "name"),
+            F.count_distinct(name),
+            F.min(name),
+            F.max(name),
+        ).first()
+    )

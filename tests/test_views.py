@@ -107,3 +107,20 @@ def test_missing_days_and_reconciliation(spark, table):
     assert rec[(dt.date(2024, 3, 9), "A")] == "balanced"
     assert rec[(dt.date(2024, 3, 9), "Z")] == "no_production"
     assert rec[(dt.date(2024, 3, 9), "B")] == "under_delivered"
+
+
+def test_lone_end_means_that_day(spark):
+    rows = production_frame(
+        spark, [("2024-03-01", "SKU_A", 10, 1), ("2024-03-02", "SKU_A", 30, 3), ("2024-03-04", "SKU_B", 5, 0)]
+    )
+    got = performance.sku_period_performance(rows, end="2024-03-02").collect()
+    assert [(r["sku"], r["qty_produced"]) for r in got] == [("SKU_A", 30)]
+
+
+def test_period_report_for_a_list_of_skus(spark):
+    rows = production_frame(
+        spark, [("2024-03-02", "SKU_A", 10, 1), ("2024-03-09", "SKU_A", 30, 3), ("2024-03-04", "SKU_B", 5, 0)]
+    )
+    skus = spark.createDataFrame([("SKU_A",), ("SKU_A",), ("SKU_X",)], "sku string")
+    got = performance.sku_period_report(rows, skus, "2024-03-02", "2024-03-09").collect()
+    assert [tuple(r) for r in got] == [("SKU_A", "Mar 02 to Mar 09, 2024", 40, 4, 10.0)]
