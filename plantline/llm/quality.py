@@ -44,7 +44,8 @@ def _describe(word: str) -> int:
     return zlib.crc32(word.lower().encode()) << 32 | zlib.crc32(shape.encode())
 
 
-_WORDS = Remembered(_describe)
+# Few, as packing later remembers pieces in the same Python processes.
+_WORDS = Remembered(_describe, most=250_000)
 
 
 def _mix(kind: np.uint64, *hashes: np.ndarray) -> np.ndarray:

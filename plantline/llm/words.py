@@ -39,14 +39,14 @@ def split_pieces(text: str) -> list[str]:
 class Remembered(dict):
     """What ``find`` returns for a piece, kept for pieces of usual length."""
 
-    def __init__(self, find: Callable[[str], object]):
+    def __init__(self, find: Callable[[str], object], most: int = REMEMBERED):
         super().__init__()
-        self._find = find
+        self._find, self._most = find, most
 
     def __missing__(self, piece: str):
         found = self._find(piece)
         if len(piece) <= _LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self._most:
                 self.clear()
             self[piece] = found
         return found
