@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from plantline.operators import ingest, spc
+from plantline.operators import ingest, ordering, performance, spc
+from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
 
 
@@ -22,9 +23,18 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema: struct<file_id:bigint,file_name:string>" in plan
 
 
-def test_ranks_do_not_use_an_unpartitioned_window_on_rows(spark, small_dir):
-    from plantline.operators import performance
+def test_ranks_do_not_use_an_unpartitioned_window_on_rows(spark, small_dir, monkeypatch):
+    stored = []
 
+    def store(df, *where):
+        stored.append(_plan(df))
+        return materialize(df, *where)
+
+    monkeypatch.setattr(ordering, "materialize", store)
     p = ingest.production_table(read_drop_tables(spark, small_dir))
     plan = _plan(performance.sku_list(p))
-    assert "rangepartitioning" in plan.lower()
+    # The rows are sorted by range where they are stored, without any window.
+    assert "rangepartitioning" in stored[0].lower() and "Window" not in stored[0]
+    # Only the counts of the partitions meet in one task.
+    single = plan.split("Exchange SinglePartition")[1:]
+    assert len(single) == 1 and "HashAggregate(keys=[_part" in single[0].split("\n")[1]
