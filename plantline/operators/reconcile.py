@@ -3,7 +3,7 @@ late backfills, conflicting production copies and repeated delivery lines."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.functions.rates import good_units
@@ -134,3 +134,36 @@ def repeated_delivery_lines(deliveries: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("file_id").alias("files"))
         .filter(F.col("copies") > 1)
     )
+
+
+def delivery_store_shares(production: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each store's share of a day's deliveries, and its part of the surplus.
+
+    What all stores got of a SKU beyond the day's good units is its surplus;
+    each store bears it in proportion to what it got. Delivery lines are summed
+    per (date, SKU, store) first, so later steps see at most one row per store.
+    """
+    per_store = deliveries.groupBy("delivery_date", "sku", "store_id").agg(
+        F.sum("qty_delivered").alias("_units")
+    )
+    good = production.select(
+        F.col("production_date").alias("delivery_date"),
+        "sku",
+        F.greatest(good_units("qty_produced", "qty_defective"), F.lit(0)).alias("_good"),
+    )
+    all_stores = F.sum("_units").over(Window.partitionBy("delivery_date", "sku"))
+    surplus = F.col("_all") - F.coalesce("_good", F.lit(0))
+    parts = per_store.withColumn("_all", all_stores).join(good, ["delivery_date", "sku"], "left")
+    borne = surplus.cast("double") * F.col("_units") / F.col("_all")
+    part = F.when(surplus > 0, borne).otherwise(F.lit(0.0))
+    stores = parts.groupBy("delivery_date", "store_id").agg(
+        F.sum("_units").alias("qty_delivered"), F.sum(part).alias("surplus_units")
+    )
+    day = F.sum("qty_delivered").over(Window.partitionBy("delivery_date"))
+    return stores.select(
+        "delivery_date",
+        "store_id",
+        "qty_delivered",
+        (F.try_divide("qty_delivered", day) * F.lit(100.0)).alias("share_pct"),
+        "surplus_units",
+    )

@@ -18,11 +18,14 @@ from plantline.functions.labels import (
     iso_date_label,
     long_date_label,
     percent_label,
+    period_label,
     sku_label,
 )
 from plantline.functions.rates import defect_pct, good_units, yield_pct
-from plantline.operators.ordering import with_rank
+from plantline.operators.ordering import with_prior_max, with_rank
 from plantline.operators.performance import _day, day_rows, latest_date, select_skus
+from plantline.operators.spc import spc_history
+from plantline.sources.drop_tables import PRODUCTION, routed_files
 
 LINE_COLUMNS = ["production_date", "sku", "category", "qty_produced", "qty_defective"]
 
@@ -153,3 +156,92 @@ def daily_reject_ranking(production: DataFrame) -> DataFrame:
         F.row_number().over(ordered).alias("rank"),
         F.count(F.lit(1)).over(by_day).alias("day_skus"),
     )
+
+
+def weekly_management_report(production: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Output, yield, deliveries, limit breaches and the worst SKU of every week.
+
+    Weeks run from Monday to Sunday; those without production have no row.
+    The worst SKU has the highest defect rate over the whole week; ties go to
+    the lowest SKU.
+    """
+
+    def week(day: str):
+        return F.trunc(day, "week").alias("week_start")
+
+    per_sku = production.groupBy(week("production_date"), "sku").agg(
+        F.sum("qty_produced").alias("qty_produced"), F.sum("qty_defective").alias("qty_defective")
+    )
+    rate = defect_pct("qty_defective", "qty_produced")
+    weeks = per_sku.groupBy("week_start").agg(
+        F.sum("qty_produced").alias("qty_produced"),
+        F.sum(good_units("qty_produced", "qty_defective")).alias("qty_good"),
+        F.min(F.when(rate.isNotNull(), F.struct((-rate).alias("minus"), "sku"))).alias("_worst"),
+    )
+    delivered = deliveries.groupBy(week("delivery_date")).agg(
+        F.sum("qty_delivered").alias("_delivered")
+    )
+    breaches = (
+        spc_history(production)
+        .filter("is_breached")
+        .groupBy(week("production_date"))
+        .agg(F.count(F.lit(1)).alias("_breaches"))
+    )
+    zero = F.lit(0).cast("bigint")
+    return (
+        weeks.join(delivered, "week_start", "left")
+        .join(breaches, "week_start", "left")
+        .select(
+            "week_start",
+            period_label("week_start", F.date_add("week_start", 6)).alias("period_label"),
+            "qty_produced",
+            "qty_good",
+            yield_pct("qty_good", "qty_produced").alias("yield_pct"),
+            F.coalesce("_delivered", zero).alias("qty_delivered"),
+            F.coalesce("_breaches", zero).alias("breaches"),
+            F.col("_worst.sku").alias("worst_sku"),
+            (F.lit(0.0) - F.col("_worst.minus")).alias("worst_rate"),
+        )
+    )
+
+
+def reports_as_sent(production_winners: DataFrame, files: DataFrame) -> DataFrame:
+    """Each day's figures as first reported against its final ones.
+
+    A report goes out after every production file's load and covers the latest
+    day loaded by then. That day only moves forward, so when a day is first
+    reported, all of its rows come from the file just loaded.
+    """
+    latest = production_winners.groupBy("file_id").agg(F.max("production_date").alias("_own"))
+    loads = routed_files(files).filter(F.col("target") == PRODUCTION).join(latest, "file_id", "left")
+    order = [F.asc("dropped_at"), F.asc("file_id")]
+    sent = with_prior_max(loads.select("file_id", "dropped_at", "_own"), order, "_own", "latest_before")
+    reports = (
+        sent.groupBy(F.greatest("_own", "latest_before").alias("production_date"))
+        .agg(
+            F.count(F.lit(1)).alias("reports_sent"),
+            F.min(F.struct("dropped_at", "file_id")).alias("_first"),
+        )
+        .filter(F.col("production_date").isNotNull())
+    )
+    good = good_units("qty_produced", "qty_defective")
+    in_first = F.col("file_id") == F.col("_first.file_id")
+    figures = (
+        production_winners.join(reports, "production_date")
+        .groupBy("production_date", "reports_sent", F.col("_first.dropped_at").alias("first_sent_at"))
+        .agg(
+            F.sum(F.when(in_first, good)).alias("first_qty_good"),
+            F.sum(F.when(in_first, F.col("qty_produced"))).alias("_first_produced"),
+            F.sum(good).alias("final_qty_good"),
+            F.sum("qty_produced").alias("_final_produced"),
+        )
+    )
+    return figures.select(
+        F.col("production_date").alias("report_date"),
+        "reports_sent",
+        "first_sent_at",
+        "first_qty_good",
+        yield_pct("first_qty_good", "_first_produced").alias("first_yield_pct"),
+        "final_qty_good",
+        yield_pct("final_qty_good", "_final_produced").alias("final_yield_pct"),
+    )

@@ -175,3 +175,79 @@ def spc_breach_counts(history: DataFrame, min_obs: int = MIN_OBS) -> DataFrame:
         .filter(F.col("breach_days") > 0)
     )
     return with_rank(per_sku, [F.desc("breach_days"), F.asc("sku")], "rank")
+
+
+def spc_moving_limits(
+    production: DataFrame, sigmas: float = SIGMAS, min_obs: int = MIN_OBS
+) -> DataFrame:
+    """Every control-chart point with the limits of its own day and those of today.
+
+    Today's limits are the ones of the SKU's last day, so both agree there
+    exactly. SKUs with fewer than ``min_obs`` rows have no chart.
+    """
+    whole = Window.partitionBy("sku").orderBy("production_date").rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    points = spc_history(production, sigmas, min_obs).select(
+        "sku",
+        "production_date",
+        "defect_pct",
+        F.col("mean_defect_pct").alias("mean_then"),
+        F.col("ucl").alias("ucl_then"),
+        F.last("mean_defect_pct").over(whole).alias("mean_now"),
+        F.last("ucl").over(whole).alias("ucl_now"),
+        F.last("n_obs").over(whole).alias("_rows"),
+    )
+    return points.filter(F.col("_rows") >= min_obs).drop("_rows")
+
+
+def alerts_as_sent(
+    production_winners: DataFrame, sigmas: float = SIGMAS, min_obs: int = MIN_OBS
+) -> DataFrame:
+    """``sku, alert_date, first_sent_at``: alerts of a check run after each file's load.
+
+    A file changes a SKU's verdict only if it adds rows of that SKU, so the
+    checks are replayed over each SKU's own rows in arrival order. Rows of one
+    file arrive together: the window's frame ends with the last of them.
+    """
+    rate = defect_pct("qty_defective", "qty_produced").alias("defect_pct")
+    rows = production_winners.select("sku", "production_date", "dropped_at", "file_id", rate)
+    loaded = Window.partitionBy("sku").orderBy("dropped_at", "file_id").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    checks = rows.select(
+        "sku",
+        "dropped_at",
+        F.count(F.lit(1)).over(loaded).alias("n_obs"),
+        F.avg("defect_pct").over(loaded).alias("mean_defect_pct"),
+        F.stddev_samp("defect_pct").over(loaded).alias("sigma"),
+        F.max(F.struct("production_date", "defect_pct")).over(loaded).alias("latest"),
+    )
+    breached = breach(F.col("latest.defect_pct"), _ucl(sigmas), F.col("sigma"))
+    return (
+        checks.filter((F.col("n_obs") >= min_obs) & breached)
+        .groupBy("sku", F.col("latest.production_date").alias("alert_date"))
+        .agg(F.min("dropped_at").alias("first_sent_at"))
+    )
+
+
+def spc_alert_audit(
+    production_winners: DataFrame, sigmas: float = SIGMAS, min_obs: int = MIN_OBS
+) -> DataFrame:
+    """Alerts as sent against those that the full data supports.
+
+    ``sent``: in both; ``missed``: no check raised it, as its day was never the
+    latest when it was run; ``withdrawn``: sent, but no breach in the full data.
+    """
+    due = spc_history(production_winners, sigmas, min_obs).filter("is_breached").select(
+        "sku", F.col("production_date").alias("alert_date"), F.lit(True).alias("_due")
+    )
+    sent = alerts_as_sent(production_winners, sigmas, min_obs)
+    status = (
+        F.when(F.col("first_sent_at").isNull(), F.lit("missed"))
+        .when(F.col("_due"), F.lit("sent"))
+        .otherwise(F.lit("withdrawn"))
+    )
+    return due.join(sent, ["sku", "alert_date"], "full_outer").select(
+        "sku", "alert_date", status.alias("status"), "first_sent_at"
+    )

@@ -22,6 +22,11 @@ def _tables(spark: SparkSession, folder: str) -> DropTables:
     return read_drop_tables(spark, folder)
 
 
+def _winners(tables: DropTables) -> DataFrame:
+    # Production rows with their arrival time, computed once like the table itself.
+    return materialize(ingest.production_winners(tables), "winners")
+
+
 def _production(spark: SparkSession, folder: str) -> DataFrame:
     # The production table is small (one row per SKU and day) and read several
     # times by ranks and scalar subqueries, so it is computed once.
@@ -197,6 +202,18 @@ def daily_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_report(_production(spark, folder))
 
 
+def weekly_management_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The management meeting's figures for every week."""
+    deliveries = ingest.delivery_table(_tables(spark, folder))
+    return reports.weekly_management_report(_production(spark, folder), deliveries)
+
+
+def reports_as_sent_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's figures as first reported, against its final ones."""
+    t = _tables(spark, folder)
+    return reports.reports_as_sent(_winners(t), t.files)
+
+
 # SPC
 
 
@@ -241,6 +258,16 @@ def spc_breach_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return spc.spc_breach_counts(spc.spc_history(_production(spark, folder)))
 
 
+def spc_moving_limits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Control-chart points with the limits of their own day and today's."""
+    return spc.spc_moving_limits(_production(spark, folder))
+
+
+def spc_alert_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts as sent after each load, against those the full data supports."""
+    return spc.spc_alert_audit(_winners(_tables(spark, folder)))
+
+
 # Cross-checks
 
 
@@ -251,6 +278,12 @@ def delivery_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.delivery_reconciliation(production, ingest.delivery_table(t))
 
 
+def delivery_store_shares_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each store's share of a day's deliveries and of what exceeded good units."""
+    deliveries = ingest.delivery_table(_tables(spark, folder))
+    return reconcile.delivery_store_shares(_production(spark, folder), deliveries)
+
+
 def missing_production_days_job(spark: SparkSession, folder: str) -> DataFrame:
     """Working days without a row, per SKU, in the default period."""
     return reconcile.missing_production_days(_production(spark, folder))
@@ -258,7 +291,7 @@ def missing_production_days_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows that arrived after later dates were loaded."""
-    return reconcile.late_arrivals(materialize(ingest.production_winners(_tables(spark, folder))))
+    return reconcile.late_arrivals(_winners(_tables(spark, folder)))
 
 
 def production_key_conflicts_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -65,6 +65,11 @@ SQL_FOR_QUERY = {
     "export_delivery_csv": "export_delivery_csv",
     "daily_report_run": "daily_report_run",
     "dashboard_sku_views": "dashboard_sku_views",
+    "spc_chart_points_with_limits_history": "spc_moving_limits",
+    "delivery_store_shares": "delivery_store_shares",
+    "weekly_management_report": "weekly_management_report",
+    "reports_as_sent": "reports_as_sent",
+    "spc_alert_audit": "spc_alert_audit",
 }
 
 
