@@ -143,7 +143,8 @@ class Warehouse:
         """Load the files of ``batch_files`` (``drop_files`` rows) as batch ``batch_id``.
 
         Steps: route the files by name, leaving out those that another batch
-        has loaded; give each a stamped landing name; check every line,
+        has loaded; give each a stamped landing name, unless ``batch_files``
+        has a column ``landing_name`` of files already moved; check every line,
         binding fields by position; quarantine rejects; skip production keys
         stored by earlier batches; append the new rows; write the ledger;
         record the files. If a step fails, the files are still new: the next
@@ -161,11 +162,14 @@ class Warehouse:
         stored_files = self.table("files").filter(F.col("batch_id") != batch_id)
         routed = routed_files(batch_files).filter(F.col("target").isin(PRODUCTION, DELIVERY))
         routed = routed.join(stored_files.select("file_id"), "file_id", "left_anti")
-        # Landing names: numbered over all files ever landed, in arrival order.
-        seen = stored_files.select("file_id", "file_name", "dropped_at").unionByName(
-            routed.select("file_id", "file_name", "dropped_at")
-        )
-        landing = file_ops.landing_names(seen).select("file_id", "landing_name")
+        if "landing_name" in batch_files.columns:
+            landing = batch_files.select("file_id", "landing_name")
+        else:
+            # Landing names: numbered over all files ever landed, in arrival order.
+            seen = stored_files.select("file_id", "file_name", "dropped_at").unionByName(
+                routed.select("file_id", "file_name", "dropped_at")
+            )
+            landing = file_ops.landing_names(seen).select("file_id", "landing_name")
         landed = materialize(
             routed.join(landing, "file_id").withColumn("batch_id", batch), "landed", staging
         )
