@@ -3,7 +3,8 @@
 A 64-bit fingerprint is cut into blocks. Two fingerprints that differ in at
 most d bits agree in all but d blocks, so with d + 2 blocks they agree in at
 least two: every pair of blocks with its value is a bucket, close
-fingerprints share a bucket, and only rows of one bucket are compared.
+fingerprints share a bucket, and only rows of one bucket are compared. A bucket too long
+for one task is cut into slices, and every two slices meet in a task.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ _SEED = 42
 _SHINGLES_AT_ONCE = 65_536
 #: Rows that each row is compared with before its bucket's parts are looked at.
 _STEPS = 64
+#: Fingerprints of a bucket that one slice holds; a task compares two slices.
+SLICE_ROWS = 50_000
 
 
 def fingerprint(text: str | None, words: int = 4) -> int:
@@ -124,11 +127,11 @@ def close_links(prints: np.ndarray, starts: np.ndarray, max_bits: int) -> np.nda
 
 
 def _bucket_linker(max_bits: int):
-    """Links the fingerprints of each bucket; rows arrive sorted by bucket."""
+    """Links the fingerprints that meet in a bucket; rows arrive sorted by bucket."""
+    key = ["mask", "bucket", "slices"]
 
     def links_of(table: pa.Table) -> pa.RecordBatch:
-        bucket, where = table["bucket"].to_numpy(), table["mask"].to_numpy()
-        fresh = np.append(True, (np.diff(bucket) != 0) | (np.diff(where) != 0))
+        fresh = np.append(True, np.any([np.diff(table[c].to_numpy()) != 0 for c in key], axis=0))
         starts = np.flatnonzero(fresh)[np.cumsum(fresh) - 1]
         ids = table["id"].to_numpy()
         pairs = close_links(table["print"].to_numpy().view("uint64"), starts, max_bits)
@@ -142,15 +145,11 @@ def _bucket_linker(max_bits: int):
             if not len(batch):
                 continue
             # The last bucket may go on in the next batch.
-            bucket, where = batch["bucket"].to_numpy(), batch["mask"].to_numpy()
-            last = np.flatnonzero((bucket != bucket[-1]) | (where != where[-1]))
+            values = [batch[c].to_numpy() for c in key]
+            last = np.flatnonzero(np.any([v != v[-1] for v in values], axis=0))
             cut = int(last[-1]) + 1 if len(last) else 0
             if held:
-                before = held[-1]
-                new = (before["bucket"][-1], before["mask"][-1]) != (
-                    batch["bucket"][0],
-                    batch["mask"][0],
-                )
+                new = any(held[-1][c][-1] != batch[c][0] for c in key)
                 if new or cut:
                     held.append(batch.slice(0, cut))
                     yield links_of(pa.Table.from_batches(held))
@@ -166,7 +165,29 @@ def _bucket_linker(max_bits: int):
     return link
 
 
-def near_fingerprints(prints: DataFrame, max_bits: int, scratch: Scratch) -> DataFrame:
+def in_slices(keyed: DataFrame, slice_rows: int) -> DataFrame:
+    """``keyed`` rows with ``slices``, the two slices of its bucket that a row meets.
+
+    A row of a bucket of n slices is returned n - 1 times, once beside each
+    other slice, so any two rows of a bucket meet. Most buckets are one slice.
+    """
+    long = (
+        keyed.groupBy("mask", "bucket")
+        .agg(F.ceil(F.count(F.lit(1)) / slice_rows).cast("int").alias("n"))
+        .filter("n > 1")
+    )
+    own = F.pmod(F.xxhash64("id"), F.col("n")).cast("int")
+    others = F.filter(F.sequence(F.lit(0), F.col("n") - 1), lambda other: other != own)
+    pairs = F.transform(others, lambda other: F.least(own, other) * F.col("n") + F.greatest(own, other))
+    return keyed.join(long, ["mask", "bucket"], "left").select(
+        *keyed.columns,
+        F.explode(F.when(F.col("n").isNull(), F.array(F.lit(0))).otherwise(pairs)).alias("slices"),
+    )
+
+
+def near_fingerprints(
+    prints: DataFrame, max_bits: int, scratch: Scratch, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
     """``id, component`` for fingerprints linked with another; ``prints``: ``print, id``.
 
     ``print`` must not repeat. Fingerprints at most ``max_bits`` apart are linked.
@@ -177,9 +198,10 @@ def near_fingerprints(prints: DataFrame, max_bits: int, scratch: Scratch) -> Dat
     )
     keyed = keyed.select("id", "print", "mask", F.col("bits").bitwiseAND(F.col("print")).alias("bucket"))
     links = (
-        keyed.repartition("mask", "bucket")
-        .sortWithinPartitions("mask", "bucket", "print")
-        .select("id", "print", "mask", "bucket")
+        in_slices(keyed, slice_rows)
+        .repartition("mask", "bucket", "slices")
+        .sortWithinPartitions("mask", "bucket", "slices", "print")
+        .select("id", "print", "mask", "bucket", "slices")
         .mapInArrow(_bucket_linker(max_bits), "a bigint, b bigint")
     )
     return connected_components(links, scratch).withColumnRenamed("node", "id")

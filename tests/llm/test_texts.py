@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plantline.llm import mixing, packing, quality, sharding, simhash, token_counts, url_rules
+from plantline.llm.tables import Scratch
 from plantline.llm.words import load_tokenizer, tokenizer_path
 
 # Invented texts with odd characters, a special token's text and no white space at all.
@@ -219,3 +220,26 @@ def test_url_verdicts(spark):
         (u, *v) for u, v in cases.items()
     }
     assert got.count() == len(rows)
+
+
+def test_long_buckets_are_cut_without_losing_links(spark):
+    rng = np.random.default_rng(5)
+    # Chains of one-bit steps in one bucket, apart from each other and from scattered rows.
+    values = {int(v) for v in rng.integers(0, 1 << 20, 400)}
+    for start in rng.integers(1 << 40, 1 << 44, 5).tolist():
+        for bit in rng.permutation(40)[:30].tolist():
+            start ^= 1 << bit
+            values.add(start)
+    prints = np.array(sorted(values), "uint64")
+    rows = spark.createDataFrame([(i, int(v)) for i, v in enumerate(prints)], "id bigint, print bigint")
+    parts = {}
+    for slice_rows in (20, 10_000):
+        near = simhash.near_fingerprints(rows, 2, Scratch(spark, "test-slices"), slice_rows)
+        parts[slice_rows] = {r["id"]: r["component"] for r in near.collect()}
+    close = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 2
+    part = np.arange(len(prints))
+    while (part != (low := np.where(close, part, len(part)).min(axis=1))).any():
+        part = low
+    linked = close.sum(axis=1) > 1
+    want = {i: int(part[i]) for i in np.flatnonzero(linked).tolist()}
+    assert parts[20] == parts[10_000] == want
