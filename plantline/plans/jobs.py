@@ -13,7 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.functions.dates import date_lookup
-from plantline.operators import files, ingest, performance, reconcile, reports, spc, validate
+from plantline.operators import (
+    files,
+    ingest,
+    performance,
+    reconcile,
+    redrops,
+    reports,
+    spc,
+    validate,
+)
 from plantline.session import materialize, new_work_dir
 from plantline.sources.drop_tables import PRODUCTION, DropTables, date_texts, read_drop_tables
 
@@ -306,6 +315,11 @@ def repeated_delivery_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.repeated_delivery_lines(ingest.delivery_table(_tables(spark, folder)))
 
 
+def redropped_files_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Exports dropped again under a new file id, and the units they double."""
+    return redrops.redropped_files(_tables(spark, folder))
+
+
 # Stored loads and the daily run
 
 

@@ -70,6 +70,7 @@ SQL_FOR_QUERY = {
     "weekly_management_report": "weekly_management_report",
     "reports_as_sent": "reports_as_sent",
     "spc_alert_audit": "spc_alert_audit",
+    "redropped_files": "redropped_files",
 }
 
 
