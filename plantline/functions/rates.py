@@ -15,10 +15,13 @@ def defect_pct(defective: Column | str, produced: Column | str) -> Column:
     return F.try_divide(_c(defective).cast("double"), _c(produced).cast("double")) * F.lit(100.0)
 
 
-def yield_pct(good: Column | str, produced: Column | str) -> Column:
-    """``good / produced * 100`` when ``produced`` is above 0, else 0."""
+def yield_pct(good: Column | str, produced: Column | str, signed: bool = False) -> Column:
+    """``good / produced * 100`` when ``produced`` is above 0, else 0.
+
+    With ``signed``, totals below 0 (more units taken back than made) have a yield too.
+    """
     p = _c(produced)
-    return F.when(p > 0, _c(good).cast("double") / p.cast("double") * F.lit(100.0)).otherwise(
+    return F.when(p != 0 if signed else p > 0, _c(good).cast("double") / p.cast("double") * F.lit(100.0)).otherwise(
         F.lit(0.0)
     )
 

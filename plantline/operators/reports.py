@@ -35,7 +35,7 @@ def latest_day_rows(production: DataFrame) -> DataFrame:
     return day_rows(production).select(*LINE_COLUMNS)
 
 
-def _day_summary(rows: DataFrame) -> DataFrame:
+def _day_summary(rows: DataFrame, signed: bool = False) -> DataFrame:
     return (
         rows.groupBy("production_date")
         .agg(
@@ -43,7 +43,7 @@ def _day_summary(rows: DataFrame) -> DataFrame:
             F.sum("qty_defective").alias("qty_defective"),
         )
         .withColumn("qty_good", good_units("qty_produced", "qty_defective"))
-        .withColumn("yield_pct", yield_pct("qty_good", "qty_produced"))
+        .withColumn("yield_pct", yield_pct("qty_good", "qty_produced", signed))
     )
 
 
@@ -60,9 +60,12 @@ def _summary_labels(summary: DataFrame) -> DataFrame:
     )
 
 
-def report_summary(production: DataFrame) -> DataFrame:
-    """The report's executive summary for the latest day; no row when nothing is stored."""
-    return _summary_labels(_day_summary(day_rows(production)))
+def report_summary(production: DataFrame, signed: bool = False) -> DataFrame:
+    """The report's executive summary for the latest day; no row when nothing is stored.
+
+    ``signed`` gives days with a negative total their yield instead of 0.
+    """
+    return _summary_labels(_day_summary(day_rows(production), signed))
 
 
 def report_summary_history(production: DataFrame) -> DataFrame:
@@ -84,7 +87,7 @@ def report_sku_table(production: DataFrame) -> DataFrame:
 
 def daily_report(production: DataFrame) -> DataFrame:
     """The whole daily report as rows: the summary labels repeated on each SKU row."""
-    summary = report_summary(production).select(
+    summary = report_summary(production, signed=True).select(
         F.col("report_date").alias("production_date"), "date_label", "good_label", "yield_label"
     )
     rows = day_rows(production).select(

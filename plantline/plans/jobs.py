@@ -379,7 +379,7 @@ def daily_operations(warehouse, tables: DropTables) -> DataFrame:
         F.count(F.lit(1)).alias("skus_checked"),
         F.count_if("is_breached").alias("skus_breached"),
     )
-    summary = reports.report_summary(warehouse.production()).select(
+    summary = reports.report_summary(warehouse.production(), signed=True).select(
         "report_date",
         "qty_produced",
         "qty_good",

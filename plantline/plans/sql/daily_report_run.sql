@@ -1,7 +1,7 @@
 , latest AS (SELECT * FROM rates WHERE production_date = (SELECT max(production_date) FROM production)),
 summary AS (
   SELECT format('{:,}', sum(qty_produced - qty_defective)::BIGINT) AS good_label,
-         printf('%.1f', CASE WHEN sum(qty_produced) > 0
+         printf('%.1f', CASE WHEN sum(qty_produced) <> 0
               THEN sum(qty_produced - qty_defective)::DOUBLE / sum(qty_produced)::DOUBLE * 100 ELSE 0.0 END) || '%' AS yield_label
   FROM latest
 )

@@ -124,3 +124,10 @@ def test_period_report_for_a_list_of_skus(spark):
     skus = spark.createDataFrame([("SKU_A",), ("SKU_A",), ("SKU_X",)], "sku string")
     got = performance.sku_period_report(rows, skus, "2024-03-02", "2024-03-09").collect()
     assert [tuple(r) for r in got] == [("SKU_A", "Mar 02 to Mar 09, 2024", 40, 4, 10.0)]
+
+
+def test_a_day_with_a_negative_total_has_a_yield_in_the_daily_report_only(spark):
+    table = production_frame(spark, [("2024-03-08", "A", 50, 1), ("2024-03-09", "A", -10, -2)])
+    assert reports.report_summary(table).first()["yield_pct"] == 0.0
+    assert reports.report_summary(table, signed=True).first()["yield_pct"] == 80.0
+    assert reports.daily_report(table).first()["yield_label"] == "80.0%"
