@@ -26,13 +26,16 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id.
 
-    Of rows that repeat that id, one stays. Documents without an id stay.
+    Of rows that repeat that id, the one with the smallest values stays, so the
+    choice is the same in every run. Documents without an id stay.
     """
     ids = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     groups = simhash.simhash_groups(ids, words=4, max_bits=4)
     copies = groups.filter("id <> component_id").select(F.col("id").alias("copy")).distinct()
-    kept = docs.join(copies, F.col("doc_id") == F.col("copy"), "left_anti")
-    return kept
+    # A minimum combines before the shuffle, so an id's many rows never meet in one task.
+    one = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    kept = one.join(copies, F.col("doc_id") == F.col("copy"), "left_anti").select("row.*")
+    return kept.unionByName(docs.filter("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
