@@ -42,11 +42,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Documents as often as the mix takes them; at most one in a shard is cut short.
 
     Documents from which nothing is taken are left out. ``n_chars`` follows a
-    cut text.
+    cut text. Every row counts by itself, also without an id or with a repeated one.
     """
-    ids = docs.select(F.col("doc_id").cast("bigint").alias("id"), "source", "text")
-    mixed = mix_sources(ids, queries.MIX_WEIGHTS).filter("taken > 0")
-    mixed = mixed.select(F.col("id").alias("of"), "size", "taken").dropDuplicates(["of"])
+    # Stored, because numbers given to rows may differ when the rows are read again.
+    stored = Scratch(spark, "mix").store(docs.withColumn("row", F.monotonically_increasing_id()))
+    # The text stands in for a missing id, so the order of the mix doesn't hang on row numbers.
+    id_ = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
+    ids = stored.select(id_.alias("id"), "source", "text", "row")
+    mixed = mix_sources(ids, queries.MIX_WEIGHTS, carry=("row",)).filter("taken > 0")
+    mixed = mixed.select("row", "size", "taken")
     whole = F.floor(F.col("taken") / F.col("size"))
     rest = F.col("taken") % F.col("size")
     # One number for each copy: 0 for a whole text, else the words to keep.
@@ -54,7 +58,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         F.array_repeat(F.lit(0), whole.cast("int")),
         F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array().cast("array<int>")),
     )
-    taken = docs.join(mixed, F.col("doc_id") == F.col("of")).withColumn("words", F.explode(copies))
+    taken = stored.join(mixed, "row").withColumn("words", F.explode(copies))
     text = F.when(F.col("words") == 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("words")))
     taken = taken.withColumn("text", text)
     if "n_chars" in docs.columns:

@@ -99,6 +99,7 @@ def mix_sources(
     seed: int = 42,
     block_words: int = BLOCK_WORDS,
     shard_words: int = SHARD_WORDS,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """What the mix takes of each document: ``id, source, size, source_size, target, taken``.
 
@@ -107,11 +108,12 @@ def mix_sources(
     over the document, then its first words. It is at most ``most_repeats``
     times the size, if that is a whole number. Documents without words are
     kept with nothing taken. A null source is a source. The same rows and
-    seed give the same mix; rows that repeat are taken each.
+    seed give the same mix; rows that repeat are taken each. The columns that
+    ``carry`` names are returned too, to tell such rows apart.
     """
     scratch = Scratch(docs.sparkSession, "mixing")
     size = F.col("size") if "size" in docs.columns else word_count()
-    sized = scratch.store(docs.select("id", "source", size.alias("size")))
+    sized = scratch.store(docs.select("id", "source", size.alias("size"), *carry))
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, share, most_repeats)
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
@@ -120,7 +122,7 @@ def mix_sources(
     placed = scratch.store(
         sized.alias("d")
         .join(targets.alias("t"), F.expr("d.source <=> t.source"))
-        .select("id", "d.source", "size", "source_size", "target", "shards")
+        .select("id", "d.source", "size", "source_size", "target", "shards", *carry)
         .withColumn("shard", F.pmod(dealt, F.col("shards")))
     )
     parties = placed.groupBy("source", "shard", "source_size", "target").agg(
@@ -155,6 +157,7 @@ def mix_sources(
             "source_size",
             "target",
             F.coalesce(passes * F.col("size") + part, F.lit(0)).cast("bigint").alias("taken"),
+            *carry,
         )
     )
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections import Counter
 
 import corpus_pipeline
+from plantline.llm import queries
+from plantline.llm.mixing import BLOCK_WORDS, mix_sources
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -27,3 +29,19 @@ def test_one_row_stays_of_a_repeated_id(spark):
     assert got.columns == _docs(spark, rows).columns
     expected = [(1, _text("a")), (2, _text("b")), (4, _text("d")), *[(None, _text("e"))] * 2]
     assert Counter((r["doc_id"], r["text"]) for r in got.collect()) == Counter(expected)
+
+
+def test_mix_takes_rows_without_an_id(spark):
+    # Invented texts: half of the rows have no id, and one id stands for four texts.
+    rows = [(n if n % 2 else None, _text(f"t{n}x", 40 + n), f"s{n % 3}") for n in range(120)]
+    rows += [(1000, _text(f"r{n}x", 50 + n), "s0") for n in range(4)]
+    docs = _docs(spark, rows)
+    got = corpus_pipeline.mix_to_weights(spark, docs, "").collect()
+    plain = docs.selectExpr("monotonically_increasing_id() id", "source", "text")
+    targets = {r["source"]: r["target"] for r in mix_sources(plain, queries.MIX_WEIGHTS).collect()}
+    words = Counter()
+    for row in got:
+        words[row["source"]] += len(row["text"].split())
+        assert any(row["doc_id"] == i and text.startswith(row["text"]) for i, text, _ in rows)
+    for source, target in targets.items():
+        assert abs(words[source] - target) <= 2 * BLOCK_WORDS
