@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plantline.llm.tables import Scratch, text_order_number
+from plantline.llm.tables import Scratch
+from plantline.operators.ordering import with_position
 
 #: Bytes counted for each row beside its text.
 ROW_BYTES = 8
@@ -131,8 +132,8 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
             (F.octet_length(text) + F.lit(ROW_BYTES)).cast("bigint").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.xxhash64(text, F.crc32(text)).alias("group"),
-            text_order_number(F.col("source")).alias("source"),
-            text_order_number(F.col("lang")).alias("lang"),
+            "source",
+            "lang",
         )
     )
     total = rows.agg(F.sum("size")).first()[0] or 0
@@ -159,14 +160,16 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     dealt = rows.join(F.broadcast(known), "group", "left").withColumn(
         "part", F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
     )
+    loose = dealt.filter("whole is null")
+    for name in ("source", "lang"):
+        loose = _with_place(loose, rows, name, scratch)
     units = (
-        dealt.filter("whole is null")
-        .groupBy("group", "part")
+        loose.groupBy("group", "part")
         .agg(
             F.sum("size").alias("bytes"),
             F.max("size").alias("by_size"),
-            F.min("source").alias("by_source"),
-            F.min("lang").alias("by_lang"),
+            F.min("source_place").alias("by_source"),
+            F.min("lang_place").alias("by_lang"),
         )
     )
     units = scratch.store(_scaled(scratch.store(units)))
@@ -178,6 +181,14 @@ def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
     return _with_slots(scratch.store(placed))
 
 
+def _with_place(loose: DataFrame, rows: DataFrame, name: str, scratch: Scratch) -> DataFrame:
+    """Add the place of the text ``name`` among its distinct values in ``rows``; null is 0."""
+    values = rows.filter(F.col(name).isNotNull()).select(name).distinct()
+    # Stored, so that the join knows how small the table is.
+    places = scratch.store(with_position(values, [F.col(name)], f"{name}_place"))
+    return loose.join(places, name, "left").fillna(0, [f"{name}_place"])
+
+
 def _scaled(units: DataFrame) -> DataFrame:
     """Dimensions on one scale, with a hash behind each value to break ties."""
     ends = units.agg(*[f(d).alias(f"{n}_{d}") for d in DIMENSIONS for n, f in (("min", F.min), ("max", F.max))])

@@ -194,6 +194,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sharding.shard_documents(_docs(spark, []), 6).collect() == []
 
 
+def test_shards_tell_sources_with_one_beginning_apart(spark):
+    # Invented texts of one length, half from each source.
+    names = ["common_crawl_a", "common_crawl_b"]
+    rows = [(i, f"{i:0200d}", names[i % 2], "en", 1, "x") for i in range(1000)]
+    got = sharding.shard_documents(spark.createDataFrame(rows, SCHEMA), 4).collect()
+    held = Counter((r["shard"], r["id"] % 2) for r in got)
+    # The first split falls between the sources, give or take the grain of a median.
+    mixed = sum(min(held[s, 0], held[s, 1]) for s in range(4))
+    assert len(got) == 1000 and mixed <= 10
+
+
 def test_url_verdicts(spark):
     rules = spark.createDataFrame(
         [
