@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.llm import (
+    filter_audit,
     kd_search,
     mixing,
     near_vectors,
@@ -22,7 +23,7 @@ from plantline.llm import (
     token_counts,
     url_rules,
 )
-from plantline.llm.tables import read_table, with_usable_vectors
+from plantline.llm.tables import Scratch, read_table, with_usable_vectors
 from plantline.llm.words import tokenizer_path
 
 #: Source weights of the mix, repeating over the sources in order.
@@ -156,3 +157,16 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes behind the others, per language and filter order."""
+    scratch = Scratch(spark, "text-filters")
+    docs = _documents(spark, folder, "lang")
+    facts = scratch.store(filter_audit.text_facts(docs))
+    labels = read_table(spark, folder, "labels").groupBy(F.col("doc_id").cast("bigint").alias("id")).agg(
+        (F.max("quality") == 1).alias("good"), (F.max("toxic") == 1).alias("toxic")
+    )
+    parts = docs.select("id", F.coalesce("lang", F.lit("")).alias("part")).join(labels, "id", "left")
+    audit = filter_audit.audit_filters(parts, filter_audit.failing_ids(facts, scratch))
+    return audit.withColumn("filter_order", F.array_join("filter_order", ""))
