@@ -79,7 +79,7 @@ class OpenSequences:
 _ENCODED: dict[str, Remembered] = {}
 
 
-def _encoder(path: str) -> Remembered:
+def encoder(path: str) -> Remembered:
     """Token ids of a piece of text as little-endian 32-bit numbers."""
     if path not in _ENCODED:
         tokenizer = load_tokenizer(path)
@@ -103,7 +103,7 @@ def _packer(path: str, capacity: int, most: int):
     end = struct.pack("<I", END_TOKEN)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = _encoder(path).__getitem__
+        ids_of = encoder(path).__getitem__
         sequences = OpenSequences(capacity, most)
         first = TaskContext.get().partitionId() << _TASK_BITS
         step = capacity * _ID_BYTES

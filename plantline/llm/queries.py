@@ -21,10 +21,12 @@ from plantline.llm import (
     sharding,
     simhash,
     token_counts,
+    token_files,
     url_rules,
 )
 from plantline.llm.tables import Scratch, read_table, with_usable_vectors
 from plantline.llm.words import tokenizer_path
+from plantline.session import new_work_dir
 
 #: Source weights of the mix, repeating over the sources in order.
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -170,3 +172,13 @@ def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     parts = docs.select("id", F.coalesce("lang", F.lit("")).alias("part")).join(labels, "id", "left")
     audit = filter_audit.audit_filters(parts, filter_audit.failing_ids(facts, scratch))
     return audit.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in the corpus's token files, with their checksum.
+
+    The files are written first, to the session's shared folder, and then read back.
+    """
+    path = new_work_dir(spark, "token-files")
+    token_files.write_token_files(_documents(spark, folder), tokenizer_path(), path)
+    return token_files.stored_documents(spark, path).withColumnRenamed("id", "doc_id")
