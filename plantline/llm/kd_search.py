@@ -131,9 +131,9 @@ def top_k_inner_product(
 ) -> DataFrame:
     """``query_id, rank, id, score``: each query's k best ids by inner product.
 
-    Both inputs have ``id bigint, vector array<double>`` of one length
-    without nulls (see ``with_usable_vectors``). A query never finds its own
-    id; ties go to the smaller id; a query with fewer than k candidates
+    Both inputs have ``id bigint, vector array<double>`` without nulls (see
+    ``with_usable_vectors``). A query is compared with the vectors of its own
+    length and never finds its own id; ties go to the smaller id; a query with fewer than k candidates
     returns them all. Rows that repeat an id count once; rows without an id
     are left out. Vectors are dealt into shards of about ``shard_rows`` and
     queries into blocks of about ``query_rows``, so no task holds more than
@@ -154,13 +154,17 @@ def top_k_inner_product(
     def spread(n: int):
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
+    # Vectors of different lengths lie in different shards.
+    keys = ["width", "shard", "block"]
     stored = vectors.withColumn("shard", shard("id")).withColumn("block", spread(blocks))
+    stored = stored.withColumn("width", F.size("vector"))
     asked = asked.withColumn("block", F.pmod(F.hash("query_id"), F.lit(blocks)))
+    asked = asked.withColumn("width", F.size("vector"))
 
     def run(wanted: DataFrame) -> DataFrame:
         return (
-            stored.groupBy("shard", "block")
-            .cogroup(wanted.groupBy("shard", "block"))
+            stored.groupBy(*keys)
+            .cogroup(wanted.groupBy(*keys))
             .applyInArrow(_searcher(k), _FOUND)
         )
 

@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,27 +47,35 @@ def fit_centres(sample: np.ndarray, cells: int, rounds: int = 10) -> np.ndarray:
     return np.unique(centres, axis=0)
 
 
-def _assigner(centres: np.ndarray, threshold: float):
-    """Adds ``cell`` and ``visits``: the lower-numbered cells that may hold a partner."""
-    apart = np.linalg.norm(centres[:, None, :] - centres[None, :, :], axis=2)
+def _assigner(centres: dict[int, np.ndarray], threshold: float):
+    """Adds ``cell`` and ``visits``: the lower-numbered cells that may hold a partner.
+
+    ``centres`` has those of each length of vector; their cells are numbered through.
+    """
+    firsts = dict(zip(centres, np.cumsum([0, *map(len, centres.values())])))
     # A partner's angle is at most acos(threshold), so a border further than its
     # sine from a vector has no partner of that vector beyond it.
-    reach = math.sqrt(max(0.0, 1 - threshold**2)) * apart + 1e-9
+    sine = math.sqrt(max(0.0, 1 - threshold**2))
+    reach = {
+        width: sine * np.linalg.norm(c[:, None, :] - c[None, :, :], axis=2) + 1e-9
+        for width, c in centres.items()
+    }
 
     def assign(batches):
         for batch in batches:
-            table = pa.Table.from_batches([batch])
-            near = _unit(_matrix(table["vector"])) @ centres.T if len(table) else None
-            if near is None:
-                cells, visits = [], []
-            else:
-                cells = near.argmax(axis=1)
-                gap = near[np.arange(len(cells)), cells][:, None] - near
-                close = (gap <= reach[cells]) & (np.arange(len(centres)) < cells[:, None])
-                visits = [np.flatnonzero(row) for row in close]
-            table = table.append_column("cell", pa.array(cells, pa.int32()))
-            table = table.append_column("visits", pa.array(visits, pa.list_(pa.int32())))
-            yield from table.to_batches()
+            widths = batch["vector"].value_lengths().to_numpy()
+            cells, visits = np.zeros(len(widths), "int32"), np.empty(len(widths), object)
+            for width in map(int, np.unique(widths)):
+                rows, own = np.flatnonzero(widths == width), centres[width]
+                near = _unit(_matrix(pa.chunked_array([batch["vector"].take(rows)]))) @ own.T
+                cell = near.argmax(axis=1)
+                gap = near[np.arange(len(cell)), cell][:, None] - near
+                close = (gap <= reach[width][cell]) & (np.arange(len(own)) < cell[:, None])
+                cells[rows] = firsts[width] + cell
+                for row, other in zip(rows, close):
+                    visits[row] = firsts[width] + np.flatnonzero(other)
+            batch = batch.append_column("cell", pa.array(cells))
+            yield batch.append_column("visits", pa.array(list(visits), pa.list_(pa.int32())))
 
     return assign
 
@@ -133,9 +142,9 @@ def near_vectors(
     Two vectors are linked when their cosine, in double precision, is at
     least ``threshold`` (above 0). ``n_links`` counts the other vectors a
     vector is linked with; ``component_id`` is the smallest id it reaches
-    over links; the vector with that id is ``kept``. Null or zero vectors,
-    vectors with null or non-finite components and vectors of an unusual
-    length link with nothing. Equal vectors are compared once and counted as
+    over links; the vector with that id is ``kept``. Vectors of different
+    lengths are never linked. Null or zero vectors and vectors with null or
+    non-finite components link with nothing. Equal vectors are compared once and counted as
     often as they occur; rows that repeat an id count as one vector each.
     """
     spark = vectors.sparkSession
@@ -147,22 +156,25 @@ def near_vectors(
     distinct = scratch.store(
         usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     )
-    n = distinct.count()
-    cells = max(1, min(MAX_CELLS, math.ceil(n / block_rows)))
+    # One row for each length of vector reaches the driver.
+    lengths = distinct.groupBy(F.size("vector").alias("width")).count().collect()
     sample = distinct.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_VECTORS).select("vector")
-    fitted = sample.toArrow()
-    if not n:
-        centres = np.ones((1, 1))
-    else:
-        centres = fit_centres(_unit(_matrix(fitted["vector"])), cells)
+    fitted = sample.toArrow()["vector"].combine_chunks()
+    centres = {}
+    for width, n in lengths:
+        of_length = fitted.filter(pa.compute.equal(pa.compute.list_value_length(fitted), width))
+        # A length that the sample lacks has one cell.
+        known = _matrix(pa.chunked_array([of_length])) if len(of_length) else np.ones((1, width))
+        centres[width] = fit_centres(_unit(known), max(1, min(MAX_CELLS, math.ceil(n / block_rows))))
+    n_cells = max(1, sum(map(len, centres.values())))
 
     cell, visits = T.IntegerType(), T.ArrayType(T.IntegerType())
     schema = T.StructType([*distinct.schema]).add("cell", cell).add("visits", visits)
     placed = scratch.store(distinct.mapInArrow(_assigner(centres, threshold), schema))
     # Cells are cut into blocks; one row for each cell reaches the driver.
     rows_of = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
-    cuts = [max(1, math.ceil(rows_of.get(c, 0) / block_rows)) for c in range(len(centres))]
-    starts = [sum(cuts[:c]) for c in range(len(centres))]
+    cuts = [max(1, math.ceil(rows_of.get(c, 0) / block_rows)) for c in range(n_cells)]
+    starts = [sum(cuts[:c]) for c in range(n_cells)]
     start, cut = F.array(*map(F.lit, starts)), F.array(*map(F.lit, cuts))
     home = placed.withColumn(
         "block",

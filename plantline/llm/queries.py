@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from plantline.llm import (
     filter_audit,
+    hard_negatives,
     kd_search,
     mixing,
     near_vectors,
@@ -52,6 +53,12 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def whole_steps(vectors: DataFrame, vector: str = "vector") -> DataFrame:
+    """Usable vectors with their components rounded down to 256ths, so that scores are exact."""
+    steps = F.transform(vector, lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    return with_usable_vectors(vectors, vector).withColumn(vector, steps)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 5 vectors with the highest inner product, for every 50th vector.
 
@@ -61,8 +68,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings").select(
         F.col("vec_id").cast("bigint").alias("id"), F.col("embedding").alias("vector")
     )
-    steps = F.transform("vector", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    whole = with_usable_vectors(vectors, "vector").select("id", steps.alias("vector"))
+    whole = whole_steps(vectors)
     found = kd_search.top_k_inner_product(whole.filter("id % 50 = 0"), whole, k=5)
     return found.select(
         "query_id", "rank", F.col("id").alias("vec_id"), F.col("score").cast("bigint").alias("score")
@@ -182,3 +188,19 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = new_work_dir(spark, "token-files")
     token_files.write_token_files(_documents(spark, folder), tokenizer_path(), path)
     return token_files.stored_documents(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def label_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every 100th row of ``vec_id, embedding, label``.
+
+    For each of an anchor's 5 best rows of its label, the 5 best rows of other
+    labels that reach 80% to 100% of its score.
+    """
+    rows = embeddings.select(
+        F.col("vec_id").cast("bigint").alias("id"),
+        F.col("label").cast("bigint").alias("label"),
+        F.col("embedding").alias("vector"),
+    )
+    found = hard_negatives.hard_negatives(whole_steps(rows), F.col("id") % 100 == 0)
+    scores = {c: F.col(c).cast("bigint") for c in ("positive_score", "negative_score")}
+    return found.withColumns(scores)

@@ -17,22 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def with_usable_vectors(df: DataFrame, vector: str) -> DataFrame:
-    """Rows whose ``vector`` is an array without null or non-finite components.
-
-    Vectors of another length than the most common one cannot be compared
-    with the rest and are left out too.
-    """
+    """Rows whose ``vector`` is a filled array without null or non-finite components."""
     finite = F.forall(
         vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
     )
-    sound = df.filter(F.col(vector).isNotNull() & (F.size(vector) > 0) & finite)
-    common = (
-        sound.groupBy(F.size(vector).alias("length"))
-        .count()
-        .orderBy(F.desc("count"), "length")
-        .first()
-    )
-    return sound.filter(F.size(vector) == F.lit(common["length"] if common else 0))
+    return df.filter(F.col(vector).isNotNull() & (F.size(vector) > 0) & finite)
 
 
 class Scratch:

@@ -79,4 +79,20 @@ def test_near_vectors_of_an_empty_table(spark):
 def test_usable_vectors(spark):
     rows = [*ODD, (1, [1.0] * 16, "x"), (2, [2.0] * 16, "x")]
     kept = with_usable_vectors(_frame(spark, rows).filter(F.col("id") != 901), "vector")
-    assert {r["id"] for r in kept.collect()} == {1, 2}
+    assert {r["id"] for r in kept.collect()} == {1, 2, 904}
+
+
+def test_vectors_of_every_length_are_compared_within_it(spark):
+    random = np.random.default_rng(3)
+    rows = [(i, (np.eye(n)[i % 2] + random.normal(0, 0.3, n)).tolist()) for i in range(300) for n in [2 + (i % 20 == 0)]]
+    frame = spark.createDataFrame(rows, "id bigint, vector array<double>")
+    groups = {r.id: r for r in near_vectors(frame, block_rows=64).collect()}
+    best = {}
+    for r in top_k_inner_product(frame, frame, k=3, shard_rows=70).collect():
+        best.setdefault(r.query_id, []).append((r.rank, r.id))
+    for i, vector in rows:
+        others = [(j, np.array(v)) for j, v in rows if j != i and len(v) == len(vector)]
+        cosines = [np.dot(vector, v) / np.linalg.norm(vector) / np.linalg.norm(v) for _, v in others]
+        assert groups[i].n_links == sum(c >= 0.9 for c in cosines)
+        nearest = sorted((-np.dot(vector, v), j) for j, v in others)[:3]
+        assert [j for _, j in sorted(best[i])] == [j for _, j in nearest]
