@@ -11,16 +11,22 @@ budget of n tokens end" need no further encoding.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plantline.llm.words import Remembered, load_tokenizer, special_texts, split_pieces, split_words
 
 _END = "</w>"
+# A character with its accents or vowel signs, which may be joined into one; or white space.
+_CHARACTER = regex.compile(r"\p{White_Space}+|\P{White_Space}[\p{M}\u1160-\u11ff]*")
+# English short forms that the tokenizer takes as words of their own.
+_SHORT_FORM = re.compile("'(?:s|t|re|ve|m|ll|d)")
 
 
 class PrefixCounter:
@@ -45,6 +51,8 @@ class PrefixCounter:
         self._fits: dict[tuple[int, int], bool] = {}
         self._words = Remembered(self._count_word)
         self.pieces = Remembered(self._count_piece)
+        self._forms = Remembered(self._tokenizer.normalizer.normalize_str)
+        self._special_text = re.compile("|".join(map(re.escape, self._special)) or r"(?!)")
 
     def _symbols(self, token: int) -> list[str]:
         text = self._texts[token]
@@ -110,11 +118,61 @@ class PrefixCounter:
                 return len(parts) - 1 + sum(self.pieces[p] for p in parts if p)
         return sum(self._words[word][-1] for word in split_words(self._tokenizer, piece))
 
+    def _plain_cuts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """``_cuts`` of a piece in which no special token's text is complete."""
+        if text.isascii():
+            ends, normal = np.arange(len(text) + 1), text.lower()
+            at = byte_ends = ends
+        else:
+            characters = _CHARACTER.findall(text)
+            forms = [self._forms[c] for c in characters]
+            ends = np.cumsum([0, *map(len, characters)])
+            at, normal = np.cumsum([0, *map(len, forms)]), "".join(forms)
+            byte_ends = np.cumsum([0, *(len(c.encode()) for c in normal)])
+        counts, total, done = np.zeros(len(normal) + 1, "int64"), 0, 0
+        for word, (start, stop) in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal):
+            counts[done : start + 1] = total
+            known = self._words[word]
+            if stop == start + 1:
+                counts[stop] = total + known[-1]
+            elif _SHORT_FORM.fullmatch(word):
+                # Cut short, it is a mark and letters.
+                for n in range(start + 1, stop):
+                    counts[n] = total + self._count_piece(normal[start:n])
+                counts[stop] = total + known[-1]
+            else:
+                inside = byte_ends[start + 1 : stop + 1] - byte_ends[start]
+                counts[start + 1 : stop + 1] = total + np.array(known)[inside]
+            total, done = total + known[-1], stop
+        counts[done:] = total
+        return ends, counts[at]
+
+    def _cuts(self, piece: str) -> tuple[np.ndarray, np.ndarray]:
+        """Where a piece may be cut, and the tokens before each such place.
+
+        A piece may be cut behind every character, but not between it and its
+        accents. The time grows with the piece's length, whatever it holds.
+        """
+        places, counts, first, total = [], [], 0, 0
+        for found in self._special_text.finditer(piece):
+            # Up to its last character, a special token's text is ordinary text.
+            ends, inside = self._plain_cuts(piece[first : found.end() - 1])
+            places.append(first + ends)
+            counts.append(total + inside)
+            before = self.pieces[piece[first : found.start()]] if found.start() > first else 0
+            first, total = found.end(), total + before + 1
+        ends, inside = self._plain_cuts(piece[first:])
+        return np.concatenate([*places, first + ends]), np.concatenate([*counts, total + inside])
+
     def _piece_prefixes(self, piece: str) -> np.ndarray:
         """Tokens of every prefix of a piece, the empty one included."""
-        if piece.isascii() and piece.isalpha():
-            return np.array(self._words[piece.lower()])
-        return np.array([0, *(self._count_piece(piece[:n]) for n in range(1, len(piece) + 1))])
+        counts = np.full(len(piece) + 1, -1)
+        places, known = self._cuts(piece)
+        counts[places] = known
+        # A character without its last accents is another character.
+        for n in np.flatnonzero(counts < 0):
+            counts[n] = self._count_piece(piece[:n])
+        return counts
 
     def prefix_counts(self, text: str) -> np.ndarray:
         """``counts[n]``: the tokens of ``text[:n]``, for every n up to the text's length."""
@@ -139,7 +197,8 @@ class PrefixCounter:
         for piece in split_pieces(text):
             start = text.index(piece, at)
             if total + self.pieces[piece] > budget:
-                fits = np.flatnonzero(total + self._piece_prefixes(piece) <= budget)[-1]
+                places, counts = self._cuts(piece)
+                fits = places[np.flatnonzero(total + counts <= budget)[-1]]
                 return start + int(fits) if fits else at
             at, total = start + len(piece), total + self.pieces[piece]
         return len(text)
