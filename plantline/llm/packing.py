@@ -91,7 +91,7 @@ def encoder(path: str) -> Remembered:
         words = Remembered(lambda word: packed([token.id for token in tokenize(word)]))
 
         def encode(piece: str) -> bytes:
-            if any(text in piece for text in special):
+            if special.search(piece):
                 return packed(tokenizer.encode(piece, add_special_tokens=False).ids)
             return b"".join([words[word] for word in split_words(tokenizer, piece)])
 

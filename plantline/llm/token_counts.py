@@ -52,7 +52,6 @@ class PrefixCounter:
         self._words = Remembered(self._count_word)
         self.pieces = Remembered(self._count_piece)
         self._forms = Remembered(self._tokenizer.normalizer.normalize_str)
-        self._special_text = re.compile("|".join(map(re.escape, self._special)) or r"(?!)")
 
     def _symbols(self, token: int) -> list[str]:
         text = self._texts[token]
@@ -112,10 +111,9 @@ class PrefixCounter:
 
     def _count_piece(self, piece: str) -> int:
         """Tokens of a piece without white space; a special token's text counts as one."""
-        for special in self._special:
-            if special in piece:
-                parts = piece.split(special)
-                return len(parts) - 1 + sum(self.pieces[p] for p in parts if p)
+        if self._special.search(piece):
+            parts = self._special.split(piece)
+            return len(parts) - 1 + sum(self.pieces[p] for p in parts if p)
         return sum(self._words[word][-1] for word in split_words(self._tokenizer, piece))
 
     def _plain_cuts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -154,7 +152,7 @@ class PrefixCounter:
         accents. The time grows with the piece's length, whatever it holds.
         """
         places, counts, first, total = [], [], 0, 0
-        for found in self._special_text.finditer(piece):
+        for found in self._special.finditer(piece):
             # Up to its last character, a special token's text is ordinary text.
             ends, inside = self._plain_cuts(piece[first : found.end() - 1])
             places.append(first + ends)

@@ -138,11 +138,19 @@ class TokenCodes:
 def _encoded(path: str):
     end = struct.pack("<I", END_TOKEN)
 
+    def narrow(ids: bytes) -> tuple[int, bytes]:
+        """The ids in as few bytes each as the largest needs, which halves what is sorted."""
+        wide = np.frombuffer(ids, "<u4")
+        width = np.min_scalar_type(wide.max()).itemsize
+        return width, wide.astype(f"<u{width}").tobytes()
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(path).__getitem__
         for batch in batches:
-            ids = [b"".join(map(ids_of, split_pieces(t.as_py() or ""))) + end for t in batch["text"]]
-            yield pa.record_batch([batch["id"], pa.array(ids, pa.binary())], names=["id", "ids"])
+            texts = (text.as_py() or "" for text in batch["text"])
+            rows = [narrow(b"".join(map(ids_of, split_pieces(text))) + end) for text in texts]
+            columns = [pa.array([w for w, _ in rows], pa.int32()), pa.array([x for _, x in rows], pa.binary())]
+            yield pa.record_batch([batch["id"], *columns], names=["id", "width", "ids"])
 
     return encode
 
@@ -154,21 +162,21 @@ def _segmenter(segment_tokens: int):
         part, segment, start = TaskContext.get().partitionId(), 0, 0
         docs: list[int | None] = []
         starts: list[int] = []
-        held: list[bytes] = []
+        held: list[np.ndarray] = []
         tokens = 0
 
         def close() -> pa.RecordBatch:
-            codes = TokenCodes.of(np.frombuffer(b"".join(held), "<u4"))
+            codes = TokenCodes.of(np.concatenate(held))
             row = (part, segment, start, tokens, docs, starts, codes.to_rows())
             columns = [pa.array([x], f.type) for x, f in zip(row, _SEGMENT)]
             return pa.record_batch(columns, schema=_SEGMENT)
 
         for batch in batches:
-            for id_, ids in zip(batch["id"].to_pylist(), batch["ids"]):
+            for id_, width, ids in zip(*(batch[c].to_pylist() for c in ("id", "width", "ids"))):
                 docs.append(id_)
                 starts.append(tokens)
-                held.append(ids.as_py())
-                tokens += len(held[-1]) // 4
+                held.append(np.frombuffer(ids, f"<u{width}"))
+                tokens += len(held[-1])
                 if tokens >= segment_tokens:
                     yield close()
                     segment, start = segment + 1, start + tokens
@@ -189,7 +197,7 @@ def write_token_files(
     together, in the order of their token ids.
     """
     scratch = Scratch(docs.sparkSession, "token-ids")
-    schema = "id bigint, ids binary"
+    schema = "id bigint, width int, ids binary"
     # Stored, because the sort by ranges reads its input twice.
     encoded = scratch.store(docs.select("id", "text").mapInArrow(_encoded(tokenizer_file), schema))
     # The hash lets many rows with one id lie in several ranges.

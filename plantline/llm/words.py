@@ -75,14 +75,27 @@ def _byte_symbols() -> dict[int, str]:
 _SYMBOLS = _byte_symbols()
 
 
-def special_texts(tokenizer: Tokenizer) -> list[str]:
-    """Texts that the tokenizer takes as one special token wherever they stand."""
-    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+def special_texts(tokenizer: Tokenizer) -> re.Pattern[str]:
+    """Finds texts that the tokenizer takes as one special token wherever they stand."""
+    tokens = tokenizer.get_added_tokens_decoder().values()
+    return re.compile("|".join(re.escape(token.content) for token in tokens) or "(?!)")
+
+
+# How the tokenizer splits lower-case Latin-1 text without white space: short forms,
+# letters, single digits, and anything else.
+_LETTERS, _DIGITS = "a-zªµºß-öø-ÿ", "0-9¹²³¼-¾"
+_LATIN_WORD = re.compile(
+    f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+"
+)
+_BEYOND_LATIN = re.compile("[\x85\xa0\u0100-\U0010ffff]")
 
 
 def split_words(tokenizer: Tokenizer, piece: str) -> list[str]:
     """The words, in byte symbols, that a piece without special texts is encoded as."""
-    if piece.isalpha() and max(piece) < "\u0100":
-        return [piece.lower().encode().decode("latin-1").translate(_SYMBOLS)]
+    if not _BEYOND_LATIN.search(piece):
+        words = _LATIN_WORD.findall(piece.lower())
+        if piece.isascii() and piece.isprintable():
+            return words
+        return [word.encode().decode("latin-1").translate(_SYMBOLS) for word in words]
     text = tokenizer.normalizer.normalize_str(piece)
     return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
