@@ -19,6 +19,7 @@ from plantline.functions.labels import period_label
 from plantline.functions.rates import defect_pct, good_units, yield_pct
 from plantline.operators.ordering import with_rank, with_ranks
 
+DAY_SUMS_SCHEMA = "production_date date, qty_produced bigint, qty_defective bigint"
 DEFAULT_PERIOD_DAYS = 7  # days back from the latest date; both ends count, so 8 dates
 
 
@@ -94,19 +95,28 @@ def sku_list(production: DataFrame) -> DataFrame:
     return with_rank(skus, [F.asc("sku")], "position").select("sku", "position", "rows_held")
 
 
-def daily_yield(production: DataFrame) -> DataFrame:
-    """Plant-wide produced, defective and good units and yield for every day."""
+def day_sums(production: DataFrame) -> DataFrame:
+    """Produced and defective units of every day; sums of parts of the table add up."""
+    return production.groupBy("production_date").agg(
+        F.sum("qty_produced").alias("qty_produced"), F.sum("qty_defective").alias("qty_defective")
+    )
+
+
+def yield_of_sums(sums: DataFrame) -> DataFrame:
+    """``daily_yield`` from any number of ``day_sums``."""
+    good = good_units("qty_produced", "qty_defective")
     return (
-        production.groupBy("production_date")
-        .agg(
-            F.sum("qty_produced").alias("qty_produced"),
-            F.sum("qty_defective").alias("qty_defective"),
-            F.sum(good_units("qty_produced", "qty_defective")).alias("qty_good"),
-        )
+        day_sums(sums)
+        .withColumn("qty_good", good)
         .withColumn("yield_pct", yield_pct("qty_good", "qty_produced"))
     )
 
 
+def daily_yield(production: DataFrame) -> DataFrame:
+    """Plant-wide produced, defective and good units and yield for every day."""
+    return yield_of_sums(production)
+
+
 def sku_totals(rows: DataFrame) -> DataFrame:
     """Per SKU: summed produced and defective units and their ratio as a percentage."""
     return (

@@ -11,6 +11,9 @@ from plantline.operators.ingest import ARRIVAL_ORDER
 from plantline.operators.ordering import with_prior_max
 from plantline.operators.performance import _day, default_period_start, latest_date
 
+PAIR_SUMS_SCHEMA = (
+    "date date, sku string, qty_good bigint, qty_delivered bigint, produced boolean"
+)
 BALANCED = "balanced"
 UNDER_DELIVERED = "under_delivered"
 OVER_DELIVERED = "over_delivered"
@@ -19,42 +22,65 @@ NO_PRODUCTION = "no_production"
 LATE_GRACE_DAYS = 7
 
 
-def delivery_reconciliation(production: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Delivered units against good units for every (date, SKU) on either side.
+def pair_sums(production: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Good and delivered units of every (date, SKU); sums of parts of the tables add up.
 
-    Both sides are summed to one row per pair before the join, so the large
-    delivery table is reduced map-side and the join only sees pair totals.
+    ``produced`` tells whether the pair has a production row.
     """
+    none = F.lit(0).cast("bigint")
     good = production.select(
         F.col("production_date").alias("date"),
         "sku",
-        good_units("qty_produced", "qty_defective").alias("_good"),
-        F.lit(True).alias("_produced"),
+        good_units("qty_produced", "qty_defective").alias("qty_good"),
+        none.alias("qty_delivered"),
+        F.lit(True).alias("produced"),
+    )
+    delivered = deliveries.select(
+        F.col("delivery_date").alias("date"),
+        "sku",
+        none.alias("qty_good"),
+        "qty_delivered",
+        F.lit(False).alias("produced"),
     )
-    delivered = deliveries.groupBy(F.col("delivery_date").alias("date"), "sku").agg(
-        F.sum("qty_delivered").alias("_delivered")
+    return _added(good.unionByName(delivered))
+
+
+def _added(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("date", "sku").agg(
+        F.sum("qty_good").alias("qty_good"),
+        F.sum("qty_delivered").alias("qty_delivered"),
+        F.max("produced").alias("produced"),
     )
-    zero = F.lit(0).cast("bigint")
-    joined = good.join(delivered, ["date", "sku"], "full_outer")
-    qty_good = F.coalesce("_good", zero)
-    qty_delivered = F.coalesce("_delivered", zero)
-    difference = qty_delivered - qty_good
+
+
+def reconciliation_of_sums(sums: DataFrame) -> DataFrame:
+    """``delivery_reconciliation`` from any number of ``pair_sums``."""
+    difference = F.col("qty_delivered") - F.col("qty_good")
     status = (
-        F.when(F.col("_produced").isNull(), F.lit(NO_PRODUCTION))
+        F.when(~F.col("produced"), F.lit(NO_PRODUCTION))
         .when(difference == 0, F.lit(BALANCED))
         .when(difference < 0, F.lit(UNDER_DELIVERED))
         .otherwise(F.lit(OVER_DELIVERED))
     )
-    return joined.select(
+    return _added(sums).select(
         "date",
         "sku",
-        qty_good.alias("qty_good"),
-        qty_delivered.alias("qty_delivered"),
+        "qty_good",
+        "qty_delivered",
         difference.alias("difference"),
         status.alias("status"),
     )
 
 
+def delivery_reconciliation(production: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Delivered units against good units for every (date, SKU) on either side.
+
+    Both tables are reduced map-side in one aggregation, so the large delivery
+    table is never shuffled whole and nothing is joined.
+    """
+    return reconciliation_of_sums(pair_sums(production, deliveries))
+
+
 def missing_production_days(production: DataFrame, start=None, end=None) -> DataFrame:
     """Monday-to-Saturday dates in a range on which a SKU has no row.
 

@@ -24,6 +24,10 @@ from plantline.operators.ordering import with_rank
 
 SIGMAS = 3.0
 MIN_OBS = 10
+RATE_SUMS_SCHEMA = (
+    "sku string, n_obs bigint, n_rates bigint, mean_rate double, squares double, "
+    "least_rate double, most_rate double, latest_date date, latest_rate double"
+)
 
 
 def daily_rates(production: DataFrame) -> DataFrame:
@@ -74,9 +78,62 @@ def spc_status(
             F.max_by("defect_pct", "production_date").alias("latest_defect_pct"),
         )
         .filter(F.col("n_obs") >= min_obs)
-        .withColumn("ucl", _ucl(sigmas))
     )
-    return status.select(
+    return _verdicts(status, sigmas)
+
+
+def rate_sums(production: DataFrame) -> DataFrame:
+    """Per SKU, what its rows add to its control chart; see ``status_of_sums``.
+
+    ``squares`` is the sum of squared distances from the mean of these rows.
+    """
+    return (
+        daily_rates(production)
+        .groupBy("sku")
+        .agg(
+            F.count(F.lit(1)).alias("n_obs"),
+            F.count("defect_pct").alias("n_rates"),
+            F.avg("defect_pct").alias("mean_rate"),
+            (F.var_pop("defect_pct") * F.count("defect_pct")).alias("squares"),
+            F.min("defect_pct").alias("least_rate"),
+            F.max("defect_pct").alias("most_rate"),
+            F.max("production_date").alias("latest_date"),
+            F.max_by("defect_pct", "production_date").alias("latest_rate"),
+        )
+    )
+
+
+def status_of_sums(sums: DataFrame, sigmas: float = SIGMAS, min_obs: int = MIN_OBS) -> DataFrame:
+    """``spc_status`` from the ``rate_sums`` of any parts of the production table.
+
+    The spread around the common mean is that around each part's own mean plus
+    that of the parts' means. SKUs whose rates are all equal have a spread of
+    exactly 0, whatever rounding leaves of it.
+    """
+    weight = F.col("n_rates") * F.col("mean_rate")
+    of_sku = Window.partitionBy("sku")
+    mean = F.try_divide(F.sum(weight).over(of_sku), F.sum("n_rates").over(of_sku))
+    apart = F.col("mean_rate") - F.col("mean_defect_pct")
+    merged = (
+        sums.withColumn("mean_defect_pct", mean)
+        .groupBy("sku")
+        .agg(
+            F.sum("n_obs").alias("n_obs"),
+            F.sum("n_rates").alias("n_rates"),
+            F.first("mean_defect_pct").alias("mean_defect_pct"),
+            F.sum(F.col("squares") + F.col("n_rates") * apart * apart).alias("squares"),
+            (F.min("least_rate") == F.max("most_rate")).alias("constant"),
+            F.max("latest_date").alias("latest_date"),
+            F.max_by("latest_rate", "latest_date").alias("latest_defect_pct"),
+        )
+        .filter(F.col("n_obs") >= min_obs)
+    )
+    spread = F.when(F.col("constant"), 0.0).otherwise(F.sqrt(F.col("squares") / (F.col("n_rates") - 1)))
+    return _verdicts(merged.withColumn("sigma", F.when(F.col("n_rates") > 1, spread)), sigmas)
+
+
+def _verdicts(limits: DataFrame, sigmas: float) -> DataFrame:
+    return limits.withColumn("ucl", _ucl(sigmas)).select(
         "sku",
         "n_obs",
         "mean_defect_pct",

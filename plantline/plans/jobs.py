@@ -9,6 +9,8 @@ agree row for row.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,8 +25,15 @@ from plantline.operators import (
     spc,
     validate,
 )
+from plantline.plans.warehouse import LoadOptions, Warehouse
 from plantline.session import materialize, new_work_dir
-from plantline.sources.drop_tables import PRODUCTION, DropTables, date_texts, read_drop_tables
+from plantline.sources.drop_tables import (
+    DELIVERY,
+    PRODUCTION,
+    DropTables,
+    date_texts,
+    read_drop_tables,
+)
 
 
 def _tables(spark: SparkSession, folder: str) -> DropTables:
@@ -323,41 +332,36 @@ def redropped_files_job(spark: SparkSession, folder: str) -> DataFrame:
 # Stored loads and the daily run
 
 
-def _loaded_warehouse(spark: SparkSession, folder: str, options=None):
-    from plantline.plans.warehouse import Warehouse
-
+def _loaded_warehouse(spark: SparkSession, folder: str, **options) -> Warehouse:
     tables = _tables(spark, folder)
-    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"), options)
-    warehouse.declare()
+    warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"), LoadOptions(**options))
     warehouse.load_batch(tables, warehouse.new_files(tables.files), warehouse.next_batch_id())
     return warehouse
 
 
 def ingest_production_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every production export into a new warehouse; return its production table."""
-    return _loaded_warehouse(spark, folder).production()
+    return _loaded_warehouse(spark, folder, targets=(PRODUCTION,), sums=()).production()
 
 
 def ingest_delivery_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load every delivery export into a new warehouse; return its delivery table."""
-    return _loaded_warehouse(spark, folder).deliveries()
+    return _loaded_warehouse(spark, folder, targets=(DELIVERY,), sums=()).deliveries()
 
 
 def ingest_delivery_files_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load deliveries keeping the first line per (date, SKU, store)."""
-    from plantline.plans.warehouse import LoadOptions
-
-    return _loaded_warehouse(spark, folder, LoadOptions(dedupe_deliveries=True)).deliveries()
+    options = {"targets": (DELIVERY,), "sums": (), "dedupe_deliveries": True}
+    return _loaded_warehouse(spark, folder, **options).deliveries()
 
 
 def ingest_production_raw_key_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load production keyed on the date text as written."""
-    from plantline.plans.warehouse import LoadOptions
-
-    return _loaded_warehouse(spark, folder, LoadOptions(production_key="text")).production()
+    options = {"targets": (PRODUCTION,), "sums": (), "production_key": "text"}
+    return _loaded_warehouse(spark, folder, **options).production()
 
 
-def daily_operations(warehouse, tables: DropTables) -> DataFrame:
+def daily_operations(warehouse: Warehouse, tables: DropTables) -> DataFrame:
     """One run of the daily sequence on ``warehouse``: load, check, report.
 
     New files load first; the SPC check then reads the stored production
@@ -365,8 +369,6 @@ def daily_operations(warehouse, tables: DropTables) -> DataFrame:
     A failure in loading does not stop the later steps, which then run on
     what is stored.
     """
-    import logging
-
     warehouse.declare()
     try:
         fresh = warehouse.new_files(tables.files)
@@ -374,8 +376,7 @@ def daily_operations(warehouse, tables: DropTables) -> DataFrame:
     except Exception:  # a bad batch must not stop the check and the report
         logging.getLogger(__name__).exception("loading new files failed")
     warehouse.check_spc()
-    status = warehouse._last_status
-    checked = status.agg(
+    checked = warehouse.spc_status.agg(
         F.count(F.lit(1)).alias("skus_checked"),
         F.count_if("is_breached").alias("skus_breached"),
     )
@@ -391,8 +392,6 @@ def daily_operations(warehouse, tables: DropTables) -> DataFrame:
 
 def daily_operations_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load new exports, check every SKU, build the latest-day report; one summary row."""
-    from plantline.plans.warehouse import Warehouse
-
     tables = _tables(spark, folder)
     warehouse = Warehouse(spark, new_work_dir(spark, "warehouse"))
     return daily_operations(warehouse, tables)
@@ -400,12 +399,12 @@ def daily_operations_run_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def spc_monitor_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports, check every SKU and store alerts; return the current alerts."""
-    return _loaded_warehouse(spark, folder).check_spc()
+    return _loaded_warehouse(spark, folder, targets=(PRODUCTION,), sums=("rate_sums",)).check_spc()
 
 
 def daily_report_run_job(spark: SparkSession, folder: str) -> DataFrame:
     """Load the exports and build the latest-day report rows with labels."""
-    return _loaded_warehouse(spark, folder).daily_report()
+    return _loaded_warehouse(spark, folder, targets=(PRODUCTION,), sums=()).daily_report()
 
 
 # Exports

@@ -2,29 +2,35 @@
 
 Tables (each a Parquet folder under the warehouse root):
 
-``files``       every loaded file with its stamped landing name and batch
-``production``  first-write-wins production rows, partitioned by ``batch_id``
-``deliveries``  accepted delivery lines, partitioned by ``batch_id``
-``rejects``     quarantined lines with their reason, partitioned by ``batch_id``
-``ledger``      per-file load counts, partitioned by ``batch_id``
+``loads``       the load that holds each batch, written last
+``files``       every loaded file with its stamped landing name
+``production``  first-write-wins production rows, by month
+``deliveries``  accepted delivery lines, by month
+``rejects``     quarantined lines with their reason
+``ledger``      per-file load counts
+``day_sums``, ``pair_sums``, ``rate_sums``  what each load adds to the daily yield,
+                the delivery reconciliation and the control limits
 ``alerts``      SPC alerts, one per (sku, alert_date)
 
-A batch writes only its own ``batch_id`` partitions, in overwrite mode, and
-treats rows of other batches as already stored. Replaying a batch after a
-crash therefore rewrites the same rows and counts instead of adding them
-twice. Batches must be loaded in arrival order and their ids never reused;
-the streaming job guarantees both through its checkpoint.
+Every attempt to load a batch writes under a load id of its own, and counts only
+once ``loads`` names it. Readers therefore see whole loads or nothing of them, and
+loading a batch again after a crash puts the new attempt in the old one's place.
+Batch ids must never be reused for other files; the streaming job guarantees that
+through its checkpoint.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plantline.operators import files as file_ops
-from plantline.operators import ingest, reports, spc
+from plantline.operators import ingest, performance, reconcile, reports, spc
 from plantline.operators.validate import check_lines, distinct_lines
 from plantline.session import materialize, new_work_dir, remove_own_folder
 from plantline.sources.drop_tables import (
@@ -37,37 +43,31 @@ from plantline.sources.drop_tables import (
 )
 from plantline.functions.dates import date_lookup
 
-FILES_SCHEMA = (
-    "file_id bigint, file_name string, dropped_at timestamp_ntz, target string, "
-    "landing_name string, batch_id bigint"
-)
-PRODUCTION_SCHEMA = (
-    "production_date date, sku string, category string, qty_produced bigint, "
-    "qty_defective bigint, file_id bigint, line_no int, date_text string, batch_id bigint"
-)
-DELIVERY_SCHEMA = (
-    "delivery_date date, sku string, store_id string, qty_delivered bigint, "
-    "file_id bigint, line_no int, batch_id bigint"
-)
-REJECTS_SCHEMA = (
-    "target string, file_id bigint, line_no int, dropped_at timestamp_ntz, reason string, "
-    "batch_id bigint"
-)
-LEDGER_SCHEMA = (
-    "file_id bigint, file_name string, target string, lines_read bigint, inserted bigint, "
-    "duplicate bigint, rejected bigint, batch_id bigint"
-)
-ALERTS_SCHEMA = "sku string, alert_date date, defect_pct double, ucl double, subject string"
-
 _SCHEMAS = {
-    "files": FILES_SCHEMA,
-    "production": PRODUCTION_SCHEMA,
-    "deliveries": DELIVERY_SCHEMA,
-    "rejects": REJECTS_SCHEMA,
-    "ledger": LEDGER_SCHEMA,
-    "alerts": ALERTS_SCHEMA,
+    "loads": "load_id string, batch_id bigint",
+    "files": "file_id bigint, file_name string, dropped_at timestamp_ntz, target string, "
+    "landing_name string",
+    "production": "production_date date, sku string, category string, qty_produced bigint, "
+    "qty_defective bigint, file_id bigint, line_no int, date_text string",
+    "deliveries": "delivery_date date, sku string, store_id string, qty_delivered bigint, "
+    "file_id bigint, line_no int",
+    "rejects": "target string, file_id bigint, line_no int, dropped_at timestamp_ntz, reason string",
+    "ledger": "file_id bigint, file_name string, target string, lines_read bigint, inserted bigint, "
+    "duplicate bigint, rejected bigint",
+    "day_sums": performance.DAY_SUMS_SCHEMA,
+    "pair_sums": reconcile.PAIR_SUMS_SCHEMA,
+    "rate_sums": spc.RATE_SUMS_SCHEMA,
+    "alerts": "sku string, alert_date date, defect_pct double, ucl double, subject string",
 }
-_PARTITIONED = {"files", "production", "deliveries", "rejects", "ledger"}
+# Tables cut by month, with the date that decides; a day's or a period's rows are
+# then found without reading the others.
+_DATES = {"production": "production_date", "deliveries": "delivery_date"}
+_PARTITIONS = {
+    name: {"loads": ["batch_id"], "alerts": []}.get(name, ["month", "load_id"] if name in _DATES else ["load_id"])
+    for name in _SCHEMAS
+}
+_PARTITION_TYPES = {"month": "date", "load_id": "string"}
+ALL_SUMS = ("day_sums", "pair_sums", "rate_sums")
 
 
 @dataclass(frozen=True)
@@ -77,10 +77,14 @@ class LoadOptions:
     ``production_key``: ``"date"`` keys production on the parsed date;
     ``"text"`` keys it on the date text as written (the literal mode).
     ``dedupe_deliveries``: keep only the first line per (date, SKU, store).
+    ``targets``: load only the files of these tables. ``sums``: the sums kept with
+    every load; a warehouse must keep them from its first load on.
     """
 
     production_key: str = "date"
     dedupe_deliveries: bool = False
+    targets: tuple[str, ...] = (PRODUCTION, DELIVERY)
+    sums: tuple[str, ...] = ALL_SUMS
 
 
 class Warehouse:
@@ -98,41 +102,71 @@ class Warehouse:
         """Create every table that does not exist yet; safe to repeat."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name, schema in _SCHEMAS.items():
+        for name in _SCHEMAS:
             path = jvm.org.apache.hadoop.fs.Path(self.path(name))
             if path.getFileSystem(conf).exists(path):
                 continue
-            empty = self.spark.createDataFrame([], schema)
-            writer = empty.write.mode("overwrite")
-            if name in _PARTITIONED:
-                writer = writer.partitionBy("batch_id")
-            writer.parquet(self.path(name))
+            empty = self.spark.createDataFrame([], self._schema(name))
+            empty.write.mode("overwrite").partitionBy(*_PARTITIONS[name]).parquet(self.path(name))
 
-    def table(self, name: str) -> DataFrame:
-        """The stored table ``name``, typed by its declared schema."""
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(self.path(name))
+    def _schema(self, name: str) -> str:
+        more = [f"{c} {_PARTITION_TYPES[c]}" for c in _PARTITIONS[name] if c in _PARTITION_TYPES]
+        return ", ".join([_SCHEMAS[name], *more])
 
-    def production(self) -> DataFrame:
-        """The production table in its published columns."""
+    def _all_rows(self, name: str) -> DataFrame:
+        return self.spark.read.schema(self._schema(name)).parquet(self.path(name))
+
+    def _complete(self, name: str, but: int | None = None) -> DataFrame:
+        """Rows of complete loads, with their partition columns; ``but`` leaves out a batch."""
+        loads = self._all_rows("loads")
+        if but is not None:
+            loads = loads.filter(F.col("batch_id") != but)
+        # One short row for each load there ever was.
+        return self._all_rows(name).join(F.broadcast(loads.select("load_id")), "load_id", "left_semi")
+
+    def table(self, name: str) -> DataFrame:
+        """The stored table ``name``: what complete loads have written."""
+        if "load_id" not in _PARTITIONS[name]:
+            return self._all_rows(name)
+        return self._complete(name).drop(*_PARTITIONS[name])
+
+    def _dated(self, name: str, start: date | None, end: date | None) -> DataFrame:
+        rows, day = self._complete(name), F.col(_DATES[name])
+        # The month is said too, as it decides which folders are read.
+        if start is not None:
+            rows = rows.filter((F.col("month") >= start.replace(day=1)) & (day >= start))
+        if end is not None:
+            rows = rows.filter((F.col("month") <= end) & (day <= end))
+        return rows
+
+    def production(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The production table in its published columns, or its days from ``start`` to ``end``."""
         cols = ingest.PRODUCTION_TABLE_COLUMNS
         if self.options.production_key == "text":
             cols = ["date_text", *cols]
-        return self.table("production").select(*cols)
+        return self._dated("production", start, end).select(*cols)
 
-    def deliveries(self) -> DataFrame:
-        """The delivery table in its published columns."""
-        return self.table("deliveries").select(*ingest.DELIVERY_TABLE_COLUMNS)
+    def deliveries(self, start: date | None = None, end: date | None = None) -> DataFrame:
+        """The delivery table in its published columns, or its days from ``start`` to ``end``."""
+        return self._dated("deliveries", start, end).select(*ingest.DELIVERY_TABLE_COLUMNS)
 
     def ledger(self) -> DataFrame:
-        return self.table("ledger").drop("batch_id")
+        return self.table("ledger")
+
+    def daily_yield(self) -> DataFrame:
+        """The plant's yield of every day, added up from what each load brought."""
+        return performance.yield_of_sums(self.table("day_sums"))
+
+    def reconciliation(self) -> DataFrame:
+        """Delivered against good units of every day and SKU, added up in the same way."""
+        return reconcile.reconciliation_of_sums(self.table("pair_sums"))
 
     def _write_batch(self, name: str, rows: DataFrame) -> None:
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.path(name))
-        )
+        """Add rows, which name their ``load_id``, to a table."""
+        if name in _DATES:
+            # Brings a month's rows together, but never all of a large one into one task.
+            rows = rows.withColumn("month", F.trunc(_DATES[name], "month")).hint("rebalance", F.col("month"))
+        rows.write.mode("append").partitionBy(*_PARTITIONS[name]).parquet(self.path(name))
 
     def new_files(self, files: DataFrame) -> DataFrame:
         """Dropped files not loaded by any batch yet."""
@@ -146,21 +180,30 @@ class Warehouse:
         has loaded; give each a stamped landing name, unless ``batch_files``
         has a column ``landing_name`` of files already moved; check every line,
         binding fields by position; quarantine rejects; skip production keys
-        stored by earlier batches; append the new rows; write the ledger;
-        record the files. If a step fails, the files are still new: the next
-        load gets the same batch id and replaces what was written.
+        stored by earlier batches; append the new rows; write the ledger and the
+        sums; name the load as complete. If a step fails, nothing has changed for
+        readers and the files are still new.
         """
         self.declare()
         staging = new_work_dir(self.spark, f"batch-{batch_id}")
+        load_id = f"{batch_id}-{uuid.uuid4().hex[:12]}"
         try:
-            self._load(tables, batch_files, batch_id, staging)
+            if self._load(tables, batch_files, batch_id, load_id, staging):
+                self._complete_load(batch_id, load_id)
         finally:
             remove_own_folder(self.spark, staging)
 
-    def _load(self, tables: DropTables, batch_files: DataFrame, batch_id: int, staging: str) -> None:
-        batch = F.lit(batch_id).cast("bigint")
-        stored_files = self.table("files").filter(F.col("batch_id") != batch_id)
-        routed = routed_files(batch_files).filter(F.col("target").isin(PRODUCTION, DELIVERY))
+    def _complete_load(self, batch_id: int, load_id: str) -> None:
+        row = self.spark.range(1).select(
+            F.lit(load_id).alias("load_id"), F.lit(batch_id).cast("bigint").alias("batch_id")
+        )
+        writer = row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("batch_id").parquet(self.path("loads"))
+
+    def _land(self, batch_files: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's files that load into a table, with their landing names."""
+        stored_files = self._complete("files", but=batch_id)
+        routed = routed_files(batch_files).filter(F.col("target").isin(*self.options.targets))
         routed = routed.join(stored_files.select("file_id"), "file_id", "left_anti")
         if "landing_name" in batch_files.columns:
             landing = batch_files.select("file_id", "landing_name")
@@ -170,127 +213,130 @@ class Warehouse:
                 routed.select("file_id", "file_name", "dropped_at")
             )
             landing = file_ops.landing_names(seen).select("file_id", "landing_name")
-        landed = materialize(
-            routed.join(landing, "file_id").withColumn("batch_id", batch), "landed", staging
-        )
+        return routed.join(landing, "file_id").select(*_columns("files"))
+
+    def _load(
+        self, tables: DropTables, batch_files: DataFrame, batch_id: int, load_id: str, staging: str
+    ) -> bool:
+        """Write everything about the batch; False if none of its files loads."""
+        landed = materialize(self._land(batch_files, batch_id), "landed", staging)
         # The batch's range of file ids lets the scans skip the rest of the logs.
         first, last = landed.agg(F.min("file_id"), F.max("file_id")).first()
         if first is None:
-            return
-        in_batch = F.col("file_id").between(first, last)
-        tables = DropTables(
-            files=tables.files,
-            production_log=tables.production_log.filter(in_batch),
-            delivery_log=tables.delivery_log.filter(in_batch),
-        )
+            return False
 
-        lines = export_lines(tables).join(
-            landed.select("file_id", "dropped_at", "target"), "file_id"
-        )
-        dates = date_lookup(first_field_texts(tables), "date")
-        prod = check_lines(
-            lines.filter(F.col("target") == PRODUCTION).drop("target"), PRODUCTION, dates
-        )
-        deliv = check_lines(
-            lines.filter(F.col("target") == DELIVERY).drop("target"), DELIVERY, dates
-        )
-        prod_lines = materialize(distinct_lines(prod), "production_lines", staging)
-        deliv_lines = materialize(distinct_lines(deliv), "delivery_lines", staging)
-
-        # Quarantine.
-        rejects = prod_lines.filter(F.col("reason").isNotNull()).select(
-            F.lit(PRODUCTION).alias("target"), "file_id", "line_no", "dropped_at", "reason"
-        ).unionByName(
-            deliv_lines.filter(F.col("reason").isNotNull()).select(
-                F.lit(DELIVERY).alias("target"), "file_id", "line_no", "dropped_at", "reason"
-            )
-        )
-        self._write_batch("rejects", rejects.withColumn("batch_id", batch))
-
-        # Production: first line per key in this batch, minus keys stored earlier.
-        key = ["date_text", "sku"] if self.options.production_key == "text" else [
-            "production_date", "sku"
-        ]
-        values = [c for c in ["production_date", "date_text", "category", "qty_produced",
-                              "qty_defective"] if c not in key]
-        accepted = prod_lines.filter(F.col("reason").isNull())
-        winners = ingest.first_wins(accepted, key, values)
-        stored = self.table("production").filter(F.col("batch_id") != batch_id).select(*key)
-        new_rows = winners.join(stored, key, "left_anti").withColumn("batch_id", batch)
-        new_rows = materialize(
-            new_rows.select(*[c.split()[0] for c in PRODUCTION_SCHEMA.split(", ")]),
-            "new_rows",
-            staging,
-        )
-        self._write_batch("production", new_rows)
-
-        # Deliveries: every accepted line, or the first per (date, SKU, store).
-        accepted_d = deliv_lines.filter(F.col("reason").isNull())
-        if self.options.dedupe_deliveries:
-            dkey = ["delivery_date", "sku", "store_id"]
-            kept = ingest.first_wins(accepted_d, dkey, ["qty_delivered"])
-            stored_d = self.table("deliveries").filter(F.col("batch_id") != batch_id)
-            kept = kept.join(stored_d.select(*dkey), dkey, "left_anti")
-        else:
-            # Files of other batches were left out above, so no stored line can repeat.
-            kept = accepted_d
-        kept = materialize(
-            kept.select(*ingest.DELIVERY_TABLE_COLUMNS).withColumn("batch_id", batch),
-            "new_deliveries",
-            staging,
-        )
-        self._write_batch("deliveries", kept)
-
-        # Ledger: one row per landed file, header-only files included.
-        def counts(lines_df: DataFrame) -> DataFrame:
-            return lines_df.groupBy("file_id").agg(
-                F.count(F.lit(1)).alias("lines_read"),
-                F.count_if(F.col("reason").isNull()).alias("accepted"),
-                F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-            )
+        def of_batch(log: DataFrame) -> DataFrame:
+            near = log.filter(F.col("file_id").between(first, last))
+            return near.join(landed.select("file_id"), "file_id", "left_semi")
 
-        inserted = new_rows.select("file_id").unionByName(kept.select("file_id")).groupBy(
-            "file_id"
-        ).agg(F.count(F.lit(1)).alias("inserted"))
-        zero = F.lit(0).cast("bigint")
-        ledger = (
-            landed.join(counts(prod_lines).unionByName(counts(deliv_lines)), "file_id", "left")
-            .join(inserted, "file_id", "left")
-            .select(
-                "file_id",
-                "file_name",
-                "target",
-                F.coalesce("lines_read", zero).alias("lines_read"),
-                F.coalesce("inserted", zero).alias("inserted"),
-                (F.coalesce("accepted", zero) - F.coalesce("inserted", zero)).alias("duplicate"),
-                F.coalesce("rejected", zero).alias("rejected"),
+        tables = DropTables(tables.files, of_batch(tables.production_log), of_batch(tables.delivery_log))
+        lines = export_lines(tables).join(landed.select("file_id", "dropped_at", "target"), "file_id")
+        dates = date_lookup(first_field_texts(tables), "date")
+        mark = F.lit(load_id)
+        checked = {}
+        for target in self.options.targets:
+            of_target = check_lines(lines.filter(F.col("target") == target).drop("target"), target, dates)
+            checked[target] = materialize(distinct_lines(of_target), f"{target}_lines", staging)
+            rejects = checked[target].filter(F.col("reason").isNotNull()).select(
+                F.lit(target).alias("target"), "file_id", "line_no", "dropped_at", "reason"
             )
+            self._write_batch("rejects", rejects.withColumn("load_id", mark))
+
+        inserted = {}
+        if PRODUCTION in checked:
+            rows = self._new_production(checked[PRODUCTION].filter("reason is null"), batch_id)
+            inserted[PRODUCTION] = self._store_new("production", rows, load_id)
+        if DELIVERY in checked:
+            rows = self._new_deliveries(checked[DELIVERY].filter("reason is null"), batch_id)
+            inserted[DELIVERY] = self._store_new("deliveries", rows, load_id)
+        self._write_batch("ledger", _ledger(landed, checked, inserted).withColumn("load_id", mark))
+        self._write_sums(load_id)
+        self._write_batch("files", landed.withColumn("load_id", mark))
+        return True
+
+    def _store_new(self, name: str, rows: DataFrame, load_id: str) -> DataFrame:
+        """Append the load's new rows and return them as stored."""
+        self._write_batch(name, rows.select(*_columns(name)).withColumn("load_id", F.lit(load_id)))
+        return self._all_rows(name).filter(F.col("load_id") == load_id)
+
+    def _stored_keys(self, name: str, new: DataFrame, key: list[str], batch_id: int) -> DataFrame:
+        """Keys that other batches have stored in the months of the new rows."""
+        months = new.select(F.trunc(_DATES[name], "month")).distinct().collect()
+        stored = self._complete(name, but=batch_id)
+        return stored.filter(F.col("month").isin([m[0] for m in months])).select(*key)
+
+    def _new_production(self, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """The first line of each key in this batch, without keys stored earlier."""
+        # A date text always names the same day, so its rows lie in one month too.
+        key = ["date_text" if self.options.production_key == "text" else "production_date", "sku"]
+        values = ["production_date", "date_text", "category", "qty_produced", "qty_defective"]
+        winners = ingest.first_wins(accepted, key, [c for c in values if c not in key])
+        return winners.join(self._stored_keys("production", accepted, key, batch_id), key, "left_anti")
+
+    def _new_deliveries(self, accepted: DataFrame, batch_id: int) -> DataFrame:
+        """Every accepted line, or the first of each date, SKU and store."""
+        if not self.options.dedupe_deliveries:
+            # Files of other batches were left out, so no stored line can repeat.
+            return accepted
+        key = ["delivery_date", "sku", "store_id"]
+        kept = ingest.first_wins(accepted, key, ["qty_delivered"])
+        return kept.join(self._stored_keys("deliveries", accepted, key, batch_id), key, "left_anti")
+
+    def _write_sums(self, load_id: str) -> None:
+        """What the load's own rows add to the results that are kept as sums."""
+        production, deliveries = (
+            self._all_rows(name).filter(F.col("load_id") == load_id) for name in ("production", "deliveries")
         )
-        self._write_batch("ledger", ledger.withColumn("batch_id", batch))
-        # Last, as the mark of a complete load: files of a failed one stay new.
-        self._write_batch("files", landed.select(*[c.split()[0] for c in FILES_SCHEMA.split(", ")]))
+        sums = {
+            "day_sums": lambda: performance.day_sums(production),
+            "pair_sums": lambda: reconcile.pair_sums(production, deliveries),
+            "rate_sums": lambda: spc.rate_sums(production),
+        }
+        for name in self.options.sums:
+            self._write_batch(name, sums[name]().withColumn("load_id", F.lit(load_id)))
 
     def next_batch_id(self) -> int:
         """One more than the highest batch id stored, or 1."""
         self.declare()
-        row = self.table("files").agg(F.max("batch_id")).first()
+        row = self._all_rows("loads").agg(F.max("batch_id")).first()
         return (row[0] or 0) + 1
 
     def check_spc(self, sigmas: float = spc.SIGMAS, min_obs: int = spc.MIN_OBS) -> DataFrame:
         """Check every SKU in one pass and store alerts not stored before.
 
-        Returns the current alerts. Each (sku, alert_date) is stored once
+        Limits come from the sums kept with every load, so no production rows are
+        read. Returns the current alerts. Each (sku, alert_date) is stored once
         however often the check runs.
         """
         self.declare()
-        status = materialize(spc.spc_status(self.production(), sigmas, min_obs), "spc_status")
-        current = spc.spc_alerts(status)
+        status = spc.status_of_sums(self.table("rate_sums"), sigmas, min_obs)
+        self.spc_status = materialize(status, "spc_status")
+        current = spc.spc_alerts(self.spc_status)
         stored = self.table("alerts").select("sku", "alert_date")
         fresh = materialize(current.join(stored, ["sku", "alert_date"], "left_anti"), "alerts")
         fresh.write.mode("append").parquet(self.path("alerts"))
-        self._last_status = status
         return current
 
     def daily_report(self) -> DataFrame:
         """The latest-day report over the stored production table."""
         return reports.daily_report(self.production())
+
+
+def _columns(name: str) -> list[str]:
+    return [column.split()[0] for column in _SCHEMAS[name].split(", ")]
+
+
+def _ledger(
+    landed: DataFrame, checked: dict[str, DataFrame], inserted: dict[str, DataFrame]
+) -> DataFrame:
+    """One row per landed file, header-only files included."""
+    lines = reduce(DataFrame.unionByName, [rows.select("file_id", "reason") for rows in checked.values()])
+    counts = lines.groupBy("file_id").agg(
+        F.count(F.lit(1)).alias("lines_read"), F.count("reason").alias("rejected")
+    )
+    new = reduce(DataFrame.unionByName, [rows.select("file_id") for rows in inserted.values()])
+    new = new.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"))
+    known = landed.join(counts, "file_id", "left").join(new, "file_id", "left")
+    known = known.fillna(0, ["lines_read", "rejected", "inserted"])
+    duplicate = F.col("lines_read") - F.col("rejected") - F.col("inserted")
+    return known.withColumn("duplicate", duplicate).select(*_columns("ledger"))
