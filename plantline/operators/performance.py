@@ -186,15 +186,20 @@ def sku_period_performance(
 
 
 def sku_period_report(
-    production: DataFrame, skus: DataFrame, start: date | str, end: date | str | None = None
+    production: DataFrame,
+    skus: DataFrame,
+    start: date | str | None = None,
+    end: date | str | None = None,
 ) -> DataFrame:
     """Volume and defect rate over a stated period for a list of SKUs, with the period's label.
 
     ``skus`` has a column ``sku``; repeated and unknown SKUs change nothing. The
     list is a table, so it may be as long as the plant's catalogue. A lone
-    ``start`` means that one day.
+    ``start`` or ``end`` means that one day, neither the default period.
     """
-    first, last = _day(start, F.lit(None)), _day(start if end is None else end, F.lit(None))
+    start, end = (end if start is None else start), (start if end is None else end)
+    first = _day(start, default_period_start(production))
+    last = _day(end, latest_date(production))
     rows = production.filter(F.col("production_date").between(first, last))
     return sku_totals(rows.join(skus.select("sku"), "sku", "left_semi")).select(
         "sku",

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from plantline.functions.dates import date_lookup, with_parsed_date
 from plantline.functions.fields import is_missing, parse_quantity
+from plantline.session import materialize
 from plantline.sources.drop_tables import (
     DELIVERY,
     LINE_WIDTH,
@@ -60,21 +61,26 @@ def check_lines(lines: DataFrame, target: str, dates: DataFrame) -> DataFrame:
     names = VALUE_COLUMNS[target]
     qty_pos = QUANTITY_POSITIONS[target]
     parsed = with_parsed_date(lines.withColumn("date_text", _field(0)), "date_text", "_date", dates)
-    qty = {i: parse_quantity(_field(i)) for i in qty_pos}
+    # Each step reads the columns of the one before, so a text is matched once
+    # however many columns depend on it.
+    quantities = {f"_{names[i]}": parse_quantity(_field(i)) for i in qty_pos}
+    missing = reduce(operator.or_, [is_missing(_field(i)) for i in range(width)])
+    parsed = parsed.withColumns(quantities)
     reason = (
         F.when(F.size("fields") != width, F.lit(WRONG_WIDTH))
         # The width is known to be right here, so each position is tested directly.
-        .when(reduce(operator.or_, [is_missing(_field(i)) for i in range(width)]),
-              F.lit(MISSING_FIELD))
+        .when(missing, F.lit(MISSING_FIELD))
         .when(F.col("_date").isNull(), F.lit(BAD_DATE))
-        .when(reduce(operator.or_, [q.isNull() for q in qty.values()]), F.lit(BAD_QUANTITY))
+        .when(reduce(operator.or_, [F.col(q).isNull() for q in quantities]), F.lit(BAD_QUANTITY))
     )
-    ok = reason.isNull()
-    values = [F.when(ok, F.col("_date")).alias(names[0])]
-    for i in range(1, width):
-        values.append(F.when(ok, qty[i] if i in qty else _field(i)).alias(names[i]))
+    values = [F.col("_date"), *[F.col(f"_{n}") if i in qty_pos else _field(i) for i, n in enumerate(names) if i]]
     keep = [c for c in lines.columns if c != "fields"]
-    return parsed.select(*keep, "date_text", reason.alias("reason"), *values)
+    return parsed.withColumn("reason", reason).select(
+        *keep,
+        "date_text",
+        "reason",
+        *[F.when(F.col("reason").isNull(), v).alias(n) for v, n in zip(values, names)],
+    )
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -86,6 +92,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return lines.distinct()
 
 
+def stored_dates(tables: DropTables, under: str | None = None) -> DataFrame:
+    """The date of every first field, stored, so that Spark knows its size.
+
+    It then sends a small lookup to the lines instead of shuffling both.
+    """
+    return materialize(date_lookup(first_field_texts(tables), "date"), "dates", under)
+
+
 def checked_lines(tables: DropTables, target: str) -> DataFrame:
     """All lines of ``target``-routed files, checked, copies kept.
 
@@ -93,8 +107,7 @@ def checked_lines(tables: DropTables, target: str) -> DataFrame:
     value columns. Keeping copies avoids a shuffle where the consumer is
     indifferent to them (first-wins keys).
     """
-    dates = date_lookup(first_field_texts(tables), "date")
-    return check_lines(target_lines(tables, target), target, dates)
+    return check_lines(target_lines(tables, target), target, stored_dates(tables))
 
 
 def validate_production_lines(tables: DropTables) -> DataFrame:

@@ -31,17 +31,15 @@ from pyspark.sql import functions as F
 
 from plantline.operators import files as file_ops
 from plantline.operators import ingest, performance, reconcile, reports, spc
-from plantline.operators.validate import check_lines, distinct_lines
+from plantline.operators.validate import check_lines, distinct_lines, stored_dates
 from plantline.session import materialize, new_work_dir, remove_own_folder
 from plantline.sources.drop_tables import (
     DELIVERY,
     PRODUCTION,
     DropTables,
-    first_field_texts,
     export_lines,
     routed_files,
 )
-from plantline.functions.dates import date_lookup
 
 _SCHEMAS = {
     "loads": "load_id string, batch_id bigint",
@@ -100,14 +98,12 @@ class Warehouse:
 
     def declare(self) -> None:
         """Create every table that does not exist yet; safe to repeat."""
-        jvm = self.spark.sparkContext._jvm
+        paths = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        storage = paths.Path(self.root).getFileSystem(conf)
         for name in _SCHEMAS:
-            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-            if path.getFileSystem(conf).exists(path):
-                continue
-            empty = self.spark.createDataFrame([], self._schema(name))
-            empty.write.mode("overwrite").partitionBy(*_PARTITIONS[name]).parquet(self.path(name))
+            # Read with its schema, an empty folder is an empty table.
+            storage.mkdirs(paths.Path(self.path(name)))
 
     def _schema(self, name: str) -> str:
         more = [f"{c} {_PARTITION_TYPES[c]}" for c in _PARTITIONS[name] if c in _PARTITION_TYPES]
@@ -231,7 +227,7 @@ class Warehouse:
 
         tables = DropTables(tables.files, of_batch(tables.production_log), of_batch(tables.delivery_log))
         lines = export_lines(tables).join(landed.select("file_id", "dropped_at", "target"), "file_id")
-        dates = date_lookup(first_field_texts(tables), "date")
+        dates = stored_dates(tables, staging)
         mark = F.lit(load_id)
         checked = {}
         for target in self.options.targets:

@@ -43,9 +43,12 @@ def write_export(df: DataFrame, header: list[str], path: str) -> None:
 
 
 def read_export(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """Read CSV export files by position as text columns named by ``header``."""
+    """Read CSV export files by position as text columns named by ``header``.
+
+    A quoted field may hold line breaks, so each file is read by one task.
+    """
     schema = ", ".join(f"`{h}` string" for h in header)
-    return spark.read.options(**_CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**_CSV_OPTIONS, multiLine=True).schema(schema).csv(path)
 
 
 def export_production(production: DataFrame, path: str) -> DataFrame:
