@@ -37,12 +37,12 @@ class Scratch:
         self._count = 0
         self._paths: dict[int, str] = {}
 
-    def store(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` once and return it as read from storage."""
+    def store(self, df: DataFrame, **options: str) -> DataFrame:
+        """Write ``df`` once, with the writer's options, and return it as read from storage."""
         self._count += 1
         path = f"{self.root}/{self._count}"
         schema = df.schema
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         stored = self.spark.read.schema(schema).parquet(path)
         self._paths[id(stored)] = path
         return stored

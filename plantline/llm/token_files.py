@@ -199,12 +199,14 @@ def write_token_files(
     scratch = Scratch(docs.sparkSession, "token-ids")
     schema = "id bigint, width int, ids binary"
     # Stored, because the sort by ranges reads its input twice.
-    encoded = scratch.store(docs.select("id", "text").mapInArrow(_encoded(tokenizer_file), schema))
-    # The hash lets many rows with one id lie in several ranges.
-    order = [F.asc("id"), F.xxhash64("ids"), F.asc("ids")]
-    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order)
+    encoded = docs.select("id", "text").mapInArrow(_encoded(tokenizer_file), schema)
+    encoded = scratch.store(encoded, compression="zstd")
+    # The hash lets many rows with one id lie in several ranges. Samples of these
+    # columns reach the driver, so the ids themselves only settle the order inside a range.
+    order = [F.asc("id"), F.xxhash64("ids")]
+    ordered = encoded.repartitionByRange(*order).sortWithinPartitions(*order, F.asc("ids"))
     segments = ordered.mapInArrow(_segmenter(segment_tokens), SEGMENT_SCHEMA)
-    segments.write.option("compression", "none").parquet(path)
+    segments.write.option("compression", "zstd").parquet(path)
     scratch.drop(encoded)
 
 
