@@ -117,6 +117,43 @@ def daily_yield(production: DataFrame) -> DataFrame:
     return yield_of_sums(production)
 
 
+def monthly_category_statistics(production: DataFrame) -> DataFrame:
+    """Units, yield and the spread of daily defect rates of every month and category.
+
+    Categories count as one if they are equal without outer spaces and in lower
+    case. Every row's rate weighs the same; rows with nothing produced have none.
+    """
+    rates = production.select(
+        F.trunc("production_date", "month").alias("month_start"),
+        F.lower(F.trim("category")).alias("category"),
+        "qty_produced",
+        good_units("qty_produced", "qty_defective").alias("qty_good"),
+        defect_pct("qty_defective", "qty_produced").alias("rate"),
+    )
+    return (
+        rates.groupBy("month_start", "category")
+        .agg(
+            F.count(F.lit(1)).alias("sku_days"),
+            F.sum("qty_produced").alias("qty_produced"),
+            F.sum("qty_good").alias("qty_good"),
+            F.avg("rate").alias("mean_rate"),
+            F.median("rate").alias("median_rate"),
+            F.stddev_samp("rate").alias("sd_rate"),
+            F.min("rate").alias("min_rate"),
+            F.max("rate").alias("max_rate"),
+        )
+        .select(
+            "month_start",
+            "category",
+            "sku_days",
+            "qty_produced",
+            "qty_good",
+            yield_pct("qty_good", "qty_produced").alias("yield_pct"),
+            *[f"{name}_rate" for name in ("mean", "median", "sd", "min", "max")],
+        )
+    )
+
+
 def sku_totals(rows: DataFrame) -> DataFrame:
     """Per SKU: summed produced and defective units and their ratio as a percentage."""
     return (

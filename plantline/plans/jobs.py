@@ -18,6 +18,7 @@ from plantline.functions.dates import date_lookup
 from plantline.operators import (
     files,
     ingest,
+    names,
     performance,
     reconcile,
     redrops,
@@ -177,6 +178,11 @@ def sku_history_job(spark: SparkSession, folder: str) -> DataFrame:
     return performance.sku_history(_production(spark, folder))
 
 
+def monthly_category_statistics_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, yield and defect-rate statistics of every month and product category."""
+    return performance.monthly_category_statistics(_production(spark, folder))
+
+
 # Reports
 
 
@@ -324,6 +330,13 @@ def repeated_delivery_lines_job(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.repeated_delivery_lines(ingest.delivery_table(_tables(spark, folder)))
 
 
+def standard_names_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The standard spelling of every SKU and store name."""
+    t = _tables(spark, folder)
+    lines = [validate.distinct_lines(ingest.accepted_lines(t, x)) for x in (PRODUCTION, DELIVERY)]
+    return names.standard_names(*lines)
+
+
 def redropped_files_job(spark: SparkSession, folder: str) -> DataFrame:
     """Exports dropped again under a new file id, and the units they double."""
     return redrops.redropped_files(_tables(spark, folder))

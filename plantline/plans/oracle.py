@@ -71,6 +71,8 @@ SQL_FOR_QUERY = {
     "reports_as_sent": "reports_as_sent",
     "spc_alert_audit": "spc_alert_audit",
     "redropped_files": "redropped_files",
+    "monthly_category_statistics": "monthly_category_statistics",
+    "standard_names": "standard_names",
 }
 
 
