@@ -41,7 +41,8 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     A rule without any token is filed under the empty one, which every URL has.
     """
     text = F.concat("host", "path")
-    pattern = F.concat(F.lit(r"(?s)^(.*\.)?"), _quoted(F.col("host")), F.lit("\n"), _quoted(F.col("path")))
+    # No host holds a slash, so the first one ends it, whatever the path holds.
+    pattern = F.concat(F.lit(r"^([^/]*\.)?"), _quoted(F.col("host")), F.lit("/"), _quoted(F.col("path")))
     known = rules.select(text.alias("rule"), "verdict", pattern.alias("pattern"))
     # The path's last token may go on in a URL; it can't be looked up.
     whole = F.regexp_replace("rule", f"(/[^/]*?){_TOKEN}$", "$1")
@@ -72,7 +73,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     tokens = F.array_distinct(F.concat(F.array(F.lit("")), _tokens(F.concat_ws("/", "host", "path"))))
     seen = urls.select("*", F.explode(tokens).alias("token"))
     index = index_rules(rules, seen.select("token"))
-    fits = F.rlike(F.concat_ws("\n", "host", "path"), F.col("pattern"))
+    fits = F.rlike(F.concat_ws("/", "host", "path"), F.col("pattern"))
     # Rows of one URL leave the same task, so they are combined before the shuffle.
     first = F.min(
         F.when(

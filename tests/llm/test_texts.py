@@ -222,6 +222,9 @@ def test_url_verdicts(spark):
         "http://example.org/a.bc": ("example.org/a.b", "block"),
         "http://example.org/aXb": (None, "allow"),
         "no scheme net/": (None, "allow"),
+        "http://planet.io/a.net\n/b": (None, "allow"),
+        "http://planet.io/a.net//b": (None, "allow"),
+        "http://ads.example.com\nx/": (None, "allow"),
         "": (None, "allow"),
         None: (None, "allow"),
     }
