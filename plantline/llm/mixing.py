@@ -1,7 +1,8 @@
 """Mixing sources to target weights by apportioning equal blocks of words.
 
 Every source is cut into shards of bounded size, and every shard, in a seeded
-order of its documents, into blocks of equal length. Sainte-Laguë
+order of its documents, into blocks of equal length; a small source gets
+shorter blocks, so that it too comes near its target. Sainte-Laguë
 apportionment hands the mix's blocks to the shards one by one, each to the
 highest quotient of its target over the odd number of blocks it has, which
 gives whole quotas. A shard then gives its blocks in order, all of them again
@@ -11,12 +12,17 @@ cut, where its quota ends.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plantline.llm.tables import WORD_PATTERN, Scratch
+from plantline.operators.ordering import with_position
 
 BLOCK_WORDS = 64
+#: Blocks that even a small source is cut into, if it has as many words.
+SOURCE_BLOCKS = 64
 SHARD_WORDS = 1 << 20
 
 
@@ -65,29 +71,26 @@ def apportion(parties: DataFrame) -> DataFrame:
 
     The seats number the rounded sum of the votes. The quotients of a party
     that gets its seats with certainty are not listed; those that could go
-    either way number about three for each party.
+    either way number about three for each party. They are ranked by a
+    distributed sort, and only sums over all parties reach the driver.
     """
-    every = Window.partitionBy()
-    seats = F.round(F.sum("votes").over(every))
-    counted = parties.withColumn("seats", seats).withColumn(
-        "slack", F.col("votes") * F.count(F.lit(1)).over(every) / (2 * F.greatest("seats", F.lit(1)))
-    )
-    sure = F.greatest(F.floor(F.col("votes") - F.col("slack") - 1), F.lit(0))
-    counted = counted.withColumn("sure", sure).withColumn(
-        "open", F.col("seats") - F.sum("sure").over(every)
-    )
-    possible = F.sequence(F.col("sure") + 1, F.ceil(F.col("votes") + F.col("slack")) + 1)
-    claims = counted.select("source", "shard", "votes", "open", F.explode(possible).alias("seat"))
-    rank = F.row_number().over(
-        Window.orderBy(F.desc(F.col("votes") / (2 * F.col("seat") - 1)), "source", "shard", "seat")
-    )
-    won = claims.withColumn("rank", rank).filter("rank <= open")
+    # A decimal sum doesn't hang on the order of its rows.
+    votes = F.sum(F.col("votes").cast("decimal(38,6)"))
+    total, count = parties.agg(F.coalesce(votes, F.lit(0)), F.count(F.lit(1))).first()
+    seats = math.floor(float(total) + 0.5)
+    slack = F.col("votes") * F.lit(count / (2 * max(seats, 1)))
+    sure = F.greatest(F.floor(F.col("votes") - slack - 1), F.lit(0)).cast("bigint")
+    counted = parties.withColumn("sure", sure)
+    left = seats - (counted.agg(F.sum("sure")).first()[0] or 0)
+    possible = F.sequence(F.col("sure") + 1, F.ceil(F.col("votes") + slack) + 1)
+    claims = counted.select("source", "shard", "votes", F.explode(possible).alias("seat"))
+    highest = [F.desc(F.col("votes") / (2 * F.col("seat") - 1)), "source", "shard", "seat"]
+    won = with_position(claims, highest).filter(F.col("position") <= left)
     won = won.groupBy(F.col("source").alias("of"), F.col("shard").alias("part")).agg(
         F.count(F.lit(1)).alias("won")
     )
     return counted.join(won, F.expr("source <=> of and shard = part"), "left").select(
-        *parties.columns,
-        (F.col("sure") + F.coalesce("won", F.lit(0))).cast("bigint").alias("quota"),
+        *parties.columns, (F.col("sure") + F.coalesce("won", F.lit(0))).alias("quota")
     )
 
 
@@ -128,10 +131,12 @@ def mix_sources(
     parties = placed.groupBy("source", "shard", "source_size", "target").agg(
         F.sum("size").alias("words")
     )
-    blocks = F.ceil(F.col("words") / block_words)
-    parties = parties.filter("words > 0").withColumn("blocks", blocks)
+    length = F.greatest(
+        F.least(F.floor(F.col("source_size") / SOURCE_BLOCKS), F.lit(block_words)), F.lit(1)
+    )
+    parties = parties.filter("words > 0").withColumn("blocks", F.ceil(F.col("words") / length))
     votes = F.col("target") / F.col("source_size") * F.col("blocks")
-    quotas = apportion(parties.withColumn("votes", votes)).select(
+    quotas = apportion(scratch.store(parties.withColumn("votes", votes))).select(
         F.col("source").alias("of"),
         F.col("shard").alias("part"),
         F.least("quota", F.col("blocks") * F.lit(int(most_repeats))).alias("quota"),

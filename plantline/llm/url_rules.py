@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.llm.tables import Scratch
+
 _TOKEN = "[A-Za-z0-9]+"
 #: What a URL gets when no rule fits it.
 DEFAULT_VERDICT = "allow"
@@ -72,7 +74,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = DEFAULT_VERDIC
     urls = urls.withColumn("row", F.monotonically_increasing_id())
     tokens = F.array_distinct(F.concat(F.array(F.lit("")), _tokens(F.concat_ws("/", "host", "path"))))
     seen = urls.select("*", F.explode(tokens).alias("token"))
-    index = index_rules(rules, seen.select("token"))
+    # Stored, so its size is known: a small index is broadcast, and URLs aren't shuffled by
+    # token; one above Spark's broadcast limit is joined by sorting, with hot tokens split.
+    index = Scratch(pages.sparkSession, "url-rules").store(index_rules(rules, seen.select("token")))
     fits = F.rlike(F.concat_ws("/", "host", "path"), F.col("pattern"))
     # Rows of one URL leave the same task, so they are combined before the shuffle.
     first = F.min(

@@ -45,3 +45,26 @@ def test_mix_takes_rows_without_an_id(spark):
         assert any(row["doc_id"] == i and text.startswith(row["text"]) for i, text, _ in rows)
     for source, target in targets.items():
         assert abs(words[source] - target) <= 2 * BLOCK_WORDS
+
+
+def test_mix_keeps_columns_of_any_name(spark):
+    # Invented texts; the further columns are named like those the mix works with.
+    rows = [(n, _text(f"t{n}x"), f"s{n % 3}") for n in range(30)]
+    docs = _docs(spark, rows).selectExpr(
+        "*", "doc_id + 1 size", "doc_id + 2 row", "doc_id + 3 words", "doc_id + 4 taken", "'d' doc"
+    )
+    got = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert got.schema.names == docs.schema.names
+    taken = got.collect()
+    assert taken
+    for r in taken:
+        assert [r["size"], r["row"], r["words"], r["taken"]] == [r["doc_id"] + n for n in (1, 2, 3, 4)]
+        assert r["doc"] == "d" and r["n_chars"] == len(r["text"])
+
+
+def test_stages_take_empty_tables(spark):
+    none = _docs(spark, [(1, "a", "s")]).limit(0)
+    for stage in (corpus_pipeline.drop_near_copies, corpus_pipeline.mix_to_weights):
+        got = stage(spark, none, "")
+        assert got.columns == none.columns and got.count() == 0
+    assert corpus_pipeline.pack_documents(spark, none, "").count() == 0

@@ -159,6 +159,19 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0), [1.0]).collect() == []
 
 
+def test_small_sources_come_near_their_targets(spark):
+    # Invented texts: 60 sources of 10 to 69 words beside a large one.
+    rows = [(n, "w " * (10 + n), f"s{n:02}") for n in range(60)]
+    rows += [(100 + n, "w " * 500, "large") for n in range(40)]
+    docs = spark.createDataFrame(rows, "id bigint, text string, source string")
+    taken, target = Counter(), {}
+    for r in mixing.mix_sources(docs, [5.0, 2.0, 1.0]).collect():
+        taken[r["source"]] += r["taken"]
+        target[r["source"]] = r["target"]
+    assert len(target) == 61
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] + 1 for s in target)
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     votes = [53.2, 24.1, 0.4, 0.6, 22.7, 0.5, 0.5]
     rows = [("s", i, v) for i, v in enumerate(votes)]
@@ -236,6 +249,47 @@ def test_url_verdicts(spark):
     assert got.count() == len(rows)
 
 
+def _plain_verdict(url, rules):
+    """Every rule tried on the URL, without patterns or tokens."""
+    rest = url.split("://", 1)[1] if "://" in url else ""
+    host = re.split("[/?#]", rest)[0]
+    path = re.split("[?#]", rest[len(host) :])[0]
+    fits = [
+        (-len(h + p), h + p, verdict)
+        for h, p, verdict in rules
+        if (host == h or host.endswith("." + h)) and path.startswith(p)
+    ]
+    return min(fits)[1:] if fits else (None, "allow")
+
+
+@pytest.mark.parametrize("broadcast", ["10m", "-1"])
+def test_url_verdicts_equal_trying_every_rule(spark, broadcast):
+    rng = np.random.default_rng(8)
+
+    def some(words, n, by):
+        return by.join(rng.choice(words, n).tolist())
+
+    hosts = [some(["a", "b1", "shop", "net"], int(n), ".") for n in rng.integers(1, 4, 60)]
+    paths = ["/" + some(["x", "en", "e", "a.b", ""], int(n), "/") for n in rng.integers(0, 4, 60)]
+    rules = sorted({(h, p, "block" if len(h + p) % 2 else "allow") for h, p in zip(hosts, paths)})
+    urls = [
+        f"http://{some(['a', 'b1', 'shop', 'net', 'www'], 3, '.')}/{some(['x', 'en', 'ex', 'a.b', ''], 3, '/')}"
+        for _ in range(400)
+    ]
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        got = url_rules.judge_urls(
+            spark.createDataFrame(list(enumerate(urls)), "id bigint, url string"),
+            spark.createDataFrame(rules, "host string, path string, verdict string"),
+        ).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    found = {r["id"]: (r["rule"], r["verdict"]) for r in got}
+    assert found == {n: _plain_verdict(url, rules) for n, url in enumerate(urls)}
+    assert len({rule for rule, _ in found.values()}) > 10
+
+
 def test_long_buckets_are_cut_without_losing_links(spark):
     rng = np.random.default_rng(5)
     # Chains of one-bit steps in one bucket, apart from each other and from scattered rows.
