@@ -29,26 +29,35 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Of rows that repeat that id, the one with the smallest values stays, so the
     choice is the same in every run. Documents without an id stay.
     """
+    scratch = Scratch(spark, "near-copies")
     ids = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     groups = simhash.simhash_groups(ids, words=4, max_bits=4)
     copies = groups.filter("id <> component_id").select(F.col("id").alias("copy")).distinct()
+    repeated = ids.filter("id is not null").groupBy(F.col("id").alias("copy")).count()
+    repeated = repeated.filter("count > 1").join(copies, "copy", "left_anti").select("copy")
+    # Lists of ids only. Most texts stay where they are; those of repeated ids are compared.
+    copies, repeated = scratch.store(copies), scratch.store(repeated)
+    is_copy = F.col("doc_id") == F.col("copy")
+    kept = docs.join(copies.unionByName(repeated), is_copy, "left_anti")
     # A minimum combines before the shuffle, so an id's many rows never meet in one task.
-    one = docs.filter("doc_id is not null").groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    kept = one.join(copies, F.col("doc_id") == F.col("copy"), "left_anti").select("row.*")
-    return kept.unionByName(docs.filter("doc_id is null"))
+    again = docs.join(repeated, is_copy, "left_semi")
+    one = again.groupBy("doc_id").agg(F.min(F.struct("*")).alias("doc")).select("doc.*")
+    return kept.unionByName(one)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix takes them; at most one in a shard is cut short.
 
     Documents from which nothing is taken are left out. ``n_chars`` follows a
-    cut text. Every row counts by itself, also without an id or with a repeated one.
+    cut text. Every row counts by itself, also without an id or with a repeated
+    one. Further columns come through unchanged, whatever their names.
     """
     # Stored, because numbers given to rows may differ when the rows are read again.
-    stored = Scratch(spark, "mix").store(docs.withColumn("row", F.monotonically_increasing_id()))
+    numbered = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    stored = Scratch(spark, "mix").store(numbered)
     # The text stands in for a missing id, so the order of the mix doesn't hang on row numbers.
-    id_ = F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text"))
-    ids = stored.select(id_.alias("id"), "source", "text", "row")
+    id_ = F.coalesce(F.col("doc.doc_id").cast("bigint"), F.xxhash64("doc.text"))
+    ids = stored.select(id_.alias("id"), "doc.source", "doc.text", "row")
     mixed = mix_sources(ids, queries.MIX_WEIGHTS, carry=("row",)).filter("taken > 0")
     mixed = mixed.select("row", "size", "taken")
     whole = F.floor(F.col("taken") / F.col("size"))
@@ -58,13 +67,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
         F.array_repeat(F.lit(0), whole.cast("int")),
         F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array().cast("array<int>")),
     )
-    taken = stored.join(mixed, "row").withColumn("words", F.explode(copies))
-    text = F.when(F.col("words") == 0, F.col("text")).otherwise(first_words(F.col("text"), F.col("words")))
-    taken = taken.withColumn("text", text)
+    taken = stored.join(mixed, "row").select("doc", F.explode(copies).alias("words"))
+    text = first_words(F.col("doc.text"), F.col("words"))
+    cut = F.col("doc").withField("text", text)
     if "n_chars" in docs.columns:
-        length = F.when(F.col("words") == 0, F.col("n_chars")).otherwise(F.length("text"))
-        taken = taken.withColumn("n_chars", length.cast("bigint"))
-    return taken.select(*docs.columns)
+        cut = cut.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
+    doc = F.when(F.col("words") == 0, F.col("doc")).otherwise(cut)
+    return taken.select(doc.alias("doc")).select("doc.*")
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
