@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from plantline.llm import words
 from plantline.llm.words import (
     Remembered,
     load_tokenizer,
@@ -28,6 +29,10 @@ SEQUENCE_TOKENS = 4_096
 OPEN_SEQUENCES = 256
 END_TOKEN = 1
 _ID_BYTES = 4
+#: Pieces, and words in them, remembered while packing; other stages use the process's memory too.
+REMEMBERED = 100_000
+#: Tokens after which a task hands its rows on.
+_BATCH_TOKENS = 1 << 20
 #: Sequences that one task can number.
 _TASK_BITS = 33
 
@@ -76,41 +81,46 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
-_ENCODED: dict[str, Remembered] = {}
+_ENCODED: dict[tuple[str, int], Remembered] = {}
 
 
-def encoder(path: str) -> Remembered:
-    """Token ids of a piece of text as little-endian 32-bit numbers."""
-    if path not in _ENCODED:
+def encoder(path: str, most: int = words.REMEMBERED) -> Remembered:
+    """Token ids of a piece of text as little-endian 32-bit numbers; remembers ``most`` pieces."""
+    if (path, most) not in _ENCODED:
         tokenizer = load_tokenizer(path)
         special, tokenize = special_texts(tokenizer), tokenizer.model.tokenize
 
         def packed(ids: list[int]) -> bytes:
             return struct.pack(f"<{len(ids)}I", *ids)
 
-        words = Remembered(lambda word: packed([token.id for token in tokenize(word)]))
+        known = Remembered(lambda word: packed([token.id for token in tokenize(word)]), most)
 
         def encode(piece: str) -> bytes:
             if special.search(piece):
                 return packed(tokenizer.encode(piece, add_special_tokens=False).ids)
-            return b"".join([words[word] for word in split_words(tokenizer, piece)])
+            return b"".join([known[word] for word in split_words(tokenizer, piece)])
 
-        _ENCODED[path] = Remembered(encode)
-    return _ENCODED[path]
+        _ENCODED[path, most] = Remembered(encode, most)
+    return _ENCODED[path, most]
 
 
 def _packer(path: str, capacity: int, most: int):
     end = struct.pack("<I", END_TOKEN)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(path).__getitem__
+        ids_of = encoder(path, REMEMBERED).__getitem__
         sequences = OpenSequences(capacity, most)
         first = TaskContext.get().partitionId() << _TASK_BITS
         step = capacity * _ID_BYTES
         names = [c.split()[0] for c in PIECES_SCHEMA.split(", ")]
         types = [pa.int64(), pa.int32(), *[pa.int64()] * 2, pa.binary(), *[pa.int64()] * 2]
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            columns = zip(*rows) if rows else [[] for _ in names]
+            return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
                 pieces = split_pieces(text.as_py() or "")
                 ids = b"".join(map(ids_of, pieces)) + end
@@ -120,8 +130,11 @@ def _packer(path: str, capacity: int, most: int):
                     sequence, offset = sequences.place(length)
                     start = at // _ID_BYTES
                     rows.append((id_, n, start, length, part, first + sequence, offset))
-            columns = zip(*rows) if rows else [[] for _ in names]
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+                held += len(ids) // _ID_BYTES
+                if held >= _BATCH_TOKENS:
+                    yield table(rows)
+                    rows, held = [], 0
+            yield table(rows)
 
     return pack
 
