@@ -11,6 +11,8 @@ fixed-size blocks of positions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,18 +55,28 @@ def with_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFra
     return with_position(df, order, name).withColumn(name, F.col(name).cast("int"))
 
 
-def with_ranks(df: DataFrame, key: list[str], ranks: dict[str, list[Column]]) -> DataFrame:
-    """Add one ``int`` rank column per entry of ``ranks`` (name to ordering).
+def with_ranks(
+    df: DataFrame, key: list[str], ranks: dict[str, Column], within: Sequence[str] = ()
+) -> DataFrame:
+    """Add one ``int`` rank column per entry of ``ranks`` (name to the value it sorts by).
 
-    ``df`` is stored once; every rank is computed from that copy and joined
-    back on ``key``, which must identify rows.
+    Values ascend, nulls come last and ties go by ``key``, which must identify
+    rows. Ranks start anew in each group of ``within``, columns of the key.
+    ``df`` is stored once, and one sort of (order, value, key) rows gives all ranks.
     """
     df = materialize(df, "unranked")
-    out = df
-    for name, order in ranks.items():
-        ranked = with_rank(df, order, name).select(*key, name)
-        out = out.join(ranked, key)
-    return out
+    # Each order has a value column of its own, null in the rows of the others.
+    values = {f"_value{n}": F.when(F.col("_order") == n, v) for n, v in enumerate(ranks.values())}
+    orders = F.explode(F.array(*map(F.lit, range(len(ranks)))))
+    entries = df.withColumn("_order", orders).withColumns(values).select(*key, "_order", *values)
+    placed = with_group_position(
+        entries, [*within, "_order"], [*map(F.asc_nulls_last, values), *map(F.asc, key)], "_place"
+    )
+    columns = [
+        F.max(F.when(F.col("_order") == n, F.col("_place"))).cast("int").alias(name)
+        for n, name in enumerate(ranks)
+    ]
+    return df.join(placed.groupBy(*key).agg(*columns), key)
 
 
 def with_prior_max(

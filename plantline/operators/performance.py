@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -166,17 +167,22 @@ def sku_totals(rows: DataFrame) -> DataFrame:
     )
 
 
-def with_view_ranks(totals: DataFrame, defective_rank: bool = False) -> DataFrame:
-    """The dashboard orderings as 1-based ranks, NULL rates last, ties by SKU."""
+def with_view_ranks(
+    totals: DataFrame, defective_rank: bool = False, view: Sequence[str] = ()
+) -> DataFrame:
+    """The dashboard orderings as 1-based ranks, NULL rates last, ties by SKU.
+
+    ``view`` names the column that tells several tables in ``totals`` apart, if any.
+    """
     orders = {
-        "reject_rank": [F.desc_nulls_last("defect_rate"), F.asc("sku")],
-        "volume_rank": [F.asc("qty_produced"), F.asc("sku")],
-        "rate_rank": [F.asc_nulls_last("defect_rate"), F.asc("sku")],
+        "reject_rank": -F.col("defect_rate"),
+        "volume_rank": F.col("qty_produced"),
+        "rate_rank": F.col("defect_rate"),
     }
     if defective_rank:
-        orders["defective_rank"] = [F.asc("qty_defective"), F.asc("sku")]
-    cols = ["sku", "qty_produced", "qty_defective", "defect_rate", *orders]
-    return with_ranks(totals, ["sku"], orders).select(*cols)
+        orders["defective_rank"] = F.col("qty_defective")
+    cols = [*view, "sku", "qty_produced", "qty_defective", "defect_rate", *orders]
+    return with_ranks(totals, [*view, "sku"], orders, view).select(*cols)
 
 
 def day_rows(production: DataFrame, day: date | str | Column | None = None) -> DataFrame:
@@ -263,16 +269,16 @@ def dashboard_sku_views(
     skus: Sequence[str] | None = None,
 ) -> DataFrame:
     """The day, period and cumulative SKU tables in one result, tagged by ``view``."""
+    rows, day = select_skus(production, skus), _day(day, latest_date(production))
+    if start is None and end is None:
+        start, end = default_period_start(production), latest_date(production)
     views = {
-        "day": sku_day_performance(production, day, skus),
-        "period": sku_period_performance(production, start, end, skus),
-        "cumulative": sku_cumulative_performance(production, day, skus).drop("defective_rank"),
+        "day": day_rows(rows, day),
+        "period": period_rows(rows, start, end),
+        "cumulative": history_rows(rows, day),
     }
-    out = None
-    for name, frame in views.items():
-        tagged = frame.select(F.lit(name).alias("view"), *frame.columns)
-        out = tagged if out is None else out.unionByName(tagged)
-    return out
+    totals = [sku_totals(part).withColumn("view", F.lit(name)) for name, part in views.items()]
+    return with_view_ranks(reduce(DataFrame.unionByName, totals), view=["view"])
 
 
 def running_totals(production: DataFrame) -> DataFrame:

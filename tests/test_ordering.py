@@ -6,7 +6,12 @@ import random
 
 from pyspark.sql import functions as F
 
-from plantline.operators.ordering import with_group_position, with_position, with_prior_max
+from plantline.operators.ordering import (
+    with_group_position,
+    with_position,
+    with_prior_max,
+    with_ranks,
+)
 
 
 def test_position_matches_sorted_order(spark):
@@ -29,6 +34,25 @@ def test_group_position_with_one_hot_group(spark):
     assert got == expected
 
 
+def test_ranks_of_several_orders_within_groups(spark):
+    rng = random.Random(5)
+    rows = [(f"g{i % 2}", i, rng.choice([None, 0.0, 1.5, 2.5]), rng.randint(0, 9)) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, id bigint, rate double, units bigint")
+    ranks = {"worst": -F.col("rate"), "best": F.col("rate"), "volume": F.col("units")}
+    got = with_ranks(df, ["g", "id"], ranks, ["g"]).collect()
+    sort_values = {
+        "worst": lambda r: (r[2] is None, -(r[2] or 0), r[1]),
+        "best": lambda r: (r[2] is None, r[2] or 0, r[1]),
+        "volume": lambda r: (r[3], r[1]),
+    }
+    assert len(got) == 300
+    for name, value in sort_values.items():
+        for g in ("g0", "g1"):
+            expected = [r[1] for r in sorted((r for r in rows if r[0] == g), key=value)]
+            found = sorted((r[name], r["id"]) for r in got if r["g"] == g)
+            assert found == [(n + 1, i) for n, i in enumerate(expected)]
+
+
 def test_prior_max_across_blocks(spark):
     rng = random.Random(3)
     rows = [(i, rng.randint(0, 10_000)) for i in range(500)]
