@@ -30,7 +30,7 @@ OPEN_SEQUENCES = 256
 END_TOKEN = 1
 _ID_BYTES = 4
 #: Pieces, and words in them, remembered while packing; other stages use the process's memory too.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 #: Tokens after which a task hands its rows on.
 _BATCH_TOKENS = 1 << 20
 #: Sequences that one task can number.
