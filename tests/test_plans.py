@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from plantline.operators import ingest, ordering, performance, spc
+from plantline.operators import ingest, ordering, performance, spc, validate
 from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
 
@@ -38,3 +38,8 @@ def test_ranks_do_not_use_an_unpartitioned_window_on_rows(spark, small_dir, monk
     # Only the counts of the partitions meet in one task.
     single = plan.split("Exchange SinglePartition")[1:]
     assert len(single) == 1 and "HashAggregate(keys=[_part" in single[0].split("\n")[1]
+
+
+def test_lines_without_copies_are_not_shuffled(spark, small_dir):
+    plan = _plan(validate.validate_delivery_lines(read_drop_tables(spark, small_dir)))
+    assert "Exchange hashpartitioning" not in plan and "HashAggregate" not in plan

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from tests.helpers import at, drop_tables
 
+from plantline.operators import redrops
 from plantline.operators.redrops import redropped_files
+from plantline.session import materialize
 
 
 def test_copies_point_to_the_earliest_file_that_shares_most(spark):
@@ -29,3 +31,21 @@ def test_copies_point_to_the_earliest_file_that_shares_most(spark):
         6: ("delivery", 5, 2, 2, 5),
         9: ("production", 8, 1, 1, 0),
     }
+
+
+def test_only_files_that_share_lines_are_compared_whole(spark, monkeypatch):
+    stored = {}
+
+    def store(df, label, *where):
+        stored[label] = materialize(df, label, *where)
+        return stored[label]
+
+    monkeypatch.setattr(redrops, "materialize", store)
+    again = ["2024-01-01,SKU_A,Store 1,1"]
+    files = [
+        (1, "delivery.csv", at("2024-02-01"), "d", again),
+        (2, "delivery.csv", at("2024-02-02"), "d", ["2024-01-02,SKU_A,Store 1,2"]),
+        (3, "delivery.csv", at("2024-02-03"), "d", again),
+    ]
+    assert [r.file_id for r in redropped_files(drop_tables(spark, files)).collect()] == [3]
+    assert {r.file_id for r in stored["file-lines"].collect()} == {1, 3}
