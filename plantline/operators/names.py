@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plantline.session import materialize
+
 SKU, STORE = "sku", "store"
 
 
@@ -23,20 +25,17 @@ def standard_names(production_lines: DataFrame, delivery_lines: DataFrame) -> Da
 
     The standard is the spelling with the most lines, ties to the lowest by code
     point. Lines are counted per spelling first, so a popular name takes no
-    longer than others.
+    longer than others, and each line is read and checked once.
     """
-
-    def counted(names: DataFrame, kind: str) -> DataFrame:
-        counts = names.groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
-        return counts.select(
-            F.lit(kind).alias("kind"), "name", "lines", same_name(F.col("name"), kind).alias("same")
-        )
-
-    skus = production_lines.select(F.col("sku").alias("name")).unionByName(
-        delivery_lines.select(F.col("sku").alias("name"))
+    made = production_lines.select(F.lit(SKU).alias("kind"), F.col("sku").alias("name"))
+    delivered = delivery_lines.select(F.col("sku").alias(SKU), F.col("store_id").alias(STORE))
+    names = made.unionByName(delivered.unpivot([], [SKU, STORE], "kind", "name"))
+    same = F.when(F.col("kind") == STORE, same_name(F.col("name"), STORE)).otherwise(
+        same_name(F.col("name"), SKU)
     )
-    stores = delivery_lines.select(F.col("store_id").alias("name"))
-    names = counted(skus, SKU).unionByName(counted(stores, STORE))
+    # Stored, as the lines would be read again for the standards.
+    names = materialize(names.groupBy("kind", "name").agg(F.count(F.lit(1)).alias("lines")), "names")
+    names = names.withColumn("same", same)
     best = names.groupBy("kind", "same").agg(
         F.min(F.struct((-F.col("lines")).alias("fewer"), "name")).alias("best")
     )

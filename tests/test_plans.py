@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from plantline.operators import ingest, ordering, performance, spc, validate
+from plantline.operators import ingest, names, ordering, performance, spc, validate
 from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
 
@@ -43,3 +43,9 @@ def test_ranks_do_not_use_an_unpartitioned_window_on_rows(spark, small_dir, monk
 def test_lines_without_copies_are_not_shuffled(spark, small_dir):
     plan = _plan(validate.validate_delivery_lines(read_drop_tables(spark, small_dir)))
     assert "Exchange hashpartitioning" not in plan and "HashAggregate" not in plan
+
+
+def test_standard_names_reads_the_lines_once(spark, small_dir):
+    t = read_drop_tables(spark, small_dir)
+    lines = [ingest.accepted_lines(t, target) for target in ("production", "delivery")]
+    assert "delivery_log" not in _plan(names.standard_names(*lines))
