@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from plantline.operators import ingest, names, ordering, performance, spc, validate
+from plantline.operators import ingest, names, ordering, performance, reconcile, spc, validate
 from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
 
@@ -49,3 +49,9 @@ def test_standard_names_reads_the_lines_once(spark, small_dir):
     t = read_drop_tables(spark, small_dir)
     lines = [ingest.accepted_lines(t, target) for target in ("production", "delivery")]
     assert "delivery_log" not in _plan(names.standard_names(*lines))
+
+
+def test_repeated_deliveries_are_shuffled_once(spark):
+    schema = "delivery_date date, sku string, store_id string, qty_delivered bigint, file_id bigint"
+    plan = _plan(reconcile.repeated_delivery_lines(spark.createDataFrame([], schema).repartition(2)))
+    assert plan.count("Exchange hashpartitioning") == 1
