@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from plantline.operators import ingest, names, ordering, performance, reconcile, spc, validate
+from plantline.plans.warehouse import LoadOptions, Warehouse
 from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
 
@@ -55,3 +56,12 @@ def test_repeated_deliveries_are_shuffled_once(spark):
     schema = "delivery_date date, sku string, store_id string, qty_delivered bigint, file_id bigint"
     plan = _plan(reconcile.repeated_delivery_lines(spark.createDataFrame([], schema).repartition(2)))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_first_deliveries_keep_ranges_of_dates(spark, small_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), LoadOptions(dedupe_deliveries=True))
+    warehouse.declare()
+    accepted = ingest.accepted_lines(read_drop_tables(spark, small_dir), "delivery")
+    plan = _plan(warehouse._new_deliveries(accepted, 1))
+    assert "rangepartitioning(delivery_date" in plan
+    assert "hashpartitioning" not in plan.split("rangepartitioning(delivery_date")[0]
