@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import pytest
+
 from plantline.operators import ingest, names, ordering, performance, reconcile, spc, validate
+from plantline.plans import warehouse as stored_loads
 from plantline.plans.warehouse import LoadOptions, Warehouse
 from plantline.session import materialize
 from plantline.sources.drop_tables import read_drop_tables
@@ -65,3 +68,27 @@ def test_first_deliveries_keep_ranges_of_dates(spark, small_dir, tmp_path):
     plan = _plan(warehouse._new_deliveries(accepted, 1))
     assert "rangepartitioning(delivery_date" in plan
     assert "hashpartitioning" not in plan.split("rangepartitioning(delivery_date")[0]
+
+
+@pytest.fixture
+def no_size_limit_met(spark):
+    """Every table counts as too large for Spark to send it to the tasks by itself."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_loads_keep_lines_in_place(spark, small_dir, no_size_limit_met, tmp_path, monkeypatch):
+    plans = {}
+
+    def store(df, label, under):
+        plans[label] = _plan(df)
+        return materialize(df, label, under)
+
+    monkeypatch.setattr(stored_loads, "materialize", store)
+    tables = read_drop_tables(spark, small_dir)
+    warehouse = Warehouse(spark, str(tmp_path), LoadOptions(targets=("delivery",), sums=()))
+    warehouse.load_batch(tables, tables.files, 1)
+    assert "Exchange hashpartitioning" not in plans["delivery_copies"]
