@@ -80,7 +80,7 @@ def no_size_limit_met(spark):
     spark.conf.set(key, before)
 
 
-@pytest.mark.parametrize("lines", [validate.validate_delivery_lines])
+@pytest.mark.parametrize("lines", [validate.validate_delivery_lines, ingest.delivery_table])
 def test_lines_stay_in_place_however_many_files_there_are(spark, small_dir, no_size_limit_met, lines):
     plan = _plan(lines(read_drop_tables(spark, small_dir)))
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
