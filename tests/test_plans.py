@@ -98,3 +98,9 @@ def test_loads_keep_lines_in_place(spark, small_dir, no_size_limit_met, tmp_path
     warehouse = Warehouse(spark, str(tmp_path), LoadOptions(targets=("delivery",), sums=()))
     warehouse.load_batch(tables, tables.files, 1)
     assert "Exchange hashpartitioning" not in plans["delivery_copies"]
+
+
+def test_accepted_lines_are_checked_once(spark, small_dir):
+    # A reason would be worked out anew for every value that depends on it.
+    plan = _plan(ingest.accepted_lines(read_drop_tables(spark, small_dir), "delivery"))
+    assert validate.WRONG_WIDTH not in plan
