@@ -10,7 +10,7 @@ integer, so the best fit is the lowest set bit from the needed length on.
 from __future__ import annotations
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from plantline.llm import words
 from plantline.llm.words import (
     Remembered,
+    in_symbols,
+    latin_words,
     load_tokenizer,
     special_texts,
     split_pieces,
@@ -29,8 +31,8 @@ SEQUENCE_TOKENS = 4_096
 OPEN_SEQUENCES = 256
 END_TOKEN = 1
 _ID_BYTES = 4
-#: Pieces, and words in them, remembered while packing; other stages use the process's memory too.
-REMEMBERED = 100_000
+#: Words remembered while packing; other stages use the process's memory too.
+REMEMBERED = 200_000
 #: Tokens after which a task hands its rows on.
 _BATCH_TOKENS = 1 << 20
 #: Sequences that one task can number.
@@ -81,6 +83,10 @@ class OpenSequences:
         return sequence, self.capacity - free
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 _ENCODED: dict[tuple[str, int], Remembered] = {}
 
 
@@ -89,26 +95,49 @@ def encoder(path: str, most: int = words.REMEMBERED) -> Remembered:
     if (path, most) not in _ENCODED:
         tokenizer = load_tokenizer(path)
         special, tokenize = special_texts(tokenizer), tokenizer.model.tokenize
-
-        def packed(ids: list[int]) -> bytes:
-            return struct.pack(f"<{len(ids)}I", *ids)
-
-        known = Remembered(lambda word: packed([token.id for token in tokenize(word)]), most)
+        known = Remembered(lambda word: _packed([token.id for token in tokenize(word)]), most)
 
         def encode(piece: str) -> bytes:
             if special.search(piece):
-                return packed(tokenizer.encode(piece, add_special_tokens=False).ids)
+                return _packed(tokenizer.encode(piece, add_special_tokens=False).ids)
             return b"".join([known[word] for word in split_words(tokenizer, piece)])
 
         _ENCODED[path, most] = Remembered(encode, most)
     return _ENCODED[path, most]
 
 
+_LATIN: dict[str, Remembered] = {}
+
+
+def text_encoder(path: str) -> Callable[[str], bytes]:
+    """Encodes whole texts as little-endian 32-bit token ids.
+
+    Latin-1 texts are looked up word by word: they have far fewer different words than
+    pieces, which also differ in capitals and punctuation. Other texts go piece by piece.
+    """
+    tokenizer = load_tokenizer(path)
+    special, tokenize = special_texts(tokenizer), tokenizer.model.tokenize
+    if path not in _LATIN:
+        _LATIN[path] = Remembered(
+            lambda word: _packed([token.id for token in tokenize(in_symbols(word))]), REMEMBERED
+        )
+    ids_of_word = _LATIN[path].__getitem__
+    ids_of_piece = encoder(path, REMEMBERED // 2).__getitem__
+
+    def encode(text: str) -> bytes:
+        found = None if special.search(text) else latin_words(text)
+        if found is None:
+            return b"".join(map(ids_of_piece, split_pieces(text)))
+        return b"".join(map(ids_of_word, found))
+
+    return encode
+
+
 def _packer(path: str, capacity: int, most: int):
     end = struct.pack("<I", END_TOKEN)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of = encoder(path, REMEMBERED).__getitem__
+        encode = text_encoder(path)
         sequences = OpenSequences(capacity, most)
         first = TaskContext.get().partitionId() << _TASK_BITS
         step = capacity * _ID_BYTES
@@ -122,8 +151,7 @@ def _packer(path: str, capacity: int, most: int):
         for batch in batches:
             rows, held = [], 0
             for id_, text in zip(batch["id"].to_pylist(), batch["text"]):
-                pieces = split_pieces(text.as_py() or "")
-                ids = b"".join(map(ids_of, pieces)) + end
+                ids = encode(text.as_py() or "") + end
                 for n, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     length = len(part) // _ID_BYTES

@@ -81,21 +81,31 @@ def special_texts(tokenizer: Tokenizer) -> re.Pattern[str]:
     return re.compile("|".join(re.escape(token.content) for token in tokens) or "(?!)")
 
 
-# How the tokenizer splits lower-case Latin-1 text without white space: short forms,
-# letters, single digits, and anything else.
+# How the tokenizer splits lower-case Latin-1 text: short forms, letters, single digits,
+# and anything else but white space.
 _LETTERS, _DIGITS = "a-zªµºß-öø-ÿ", "0-9¹²³¼-¾"
 _LATIN_WORD = re.compile(
-    f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}]+"
+    f"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[{_DIGITS}]|[^ \\t\\n\\r\\v\\f{_LETTERS}{_DIGITS}]+"
 )
 _BEYOND_LATIN = re.compile("[\x85\xa0\u0100-\U0010ffff]")
 
 
+def latin_words(text: str) -> list[str] | None:
+    """The words that a Latin-1 text without special texts is encoded as; None for other texts."""
+    return None if _BEYOND_LATIN.search(text) else _LATIN_WORD.findall(text.lower())
+
+
+def in_symbols(word: str) -> str:
+    """A word with each of its bytes written as the symbol that stands for it."""
+    if word.isascii() and word.isprintable():
+        return word
+    return word.encode().decode("latin-1").translate(_SYMBOLS)
+
+
 def split_words(tokenizer: Tokenizer, piece: str) -> list[str]:
     """The words, in byte symbols, that a piece without special texts is encoded as."""
-    if not _BEYOND_LATIN.search(piece):
-        words = _LATIN_WORD.findall(piece.lower())
-        if piece.isascii() and piece.isprintable():
-            return words
-        return [word.encode().decode("latin-1").translate(_SYMBOLS) for word in words]
+    words = latin_words(piece)
+    if words is not None:
+        return words if piece.isascii() and piece.isprintable() else [in_symbols(word) for word in words]
     text = tokenizer.normalizer.normalize_str(piece)
     return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
