@@ -104,3 +104,21 @@ def test_accepted_lines_are_checked_once(spark, small_dir):
     # A reason would be worked out anew for every value that depends on it.
     plan = _plan(ingest.accepted_lines(read_drop_tables(spark, small_dir), "delivery"))
     assert validate.WRONG_WIDTH not in plan
+
+
+def test_deliveries_are_stored_without_shuffling_or_sorting(spark, small_dir, tmp_path, monkeypatch):
+    key, found = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, place = spark.conf.get(key), Warehouse._by_month
+
+    def by_month(self, name, rows):
+        placed = place(self, name, rows)
+        found.append((_plan(placed), int(spark.conf.get(key))))
+        return placed
+
+    monkeypatch.setattr(Warehouse, "_by_month", by_month)
+    tables = read_drop_tables(spark, small_dir)
+    warehouse = Warehouse(spark, str(tmp_path), LoadOptions(targets=("delivery",), sums=()))
+    warehouse.load_batch(tables, tables.files, 1)
+    [(plan, open_folders)] = found
+    assert "Exchange" not in plan and open_folders > 1
+    assert spark.conf.get(key) == before
