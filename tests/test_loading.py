@@ -211,3 +211,18 @@ def test_texts_are_matched_whole(spark):
     fields = spark.createDataFrame([("500\n", "2024-03-09\n"), ("500", "2024-03-09")], "q string, d string")
     got = fields.select(parse_quantity(F.col("q")), parse_date_text(F.col("d"))).collect()
     assert [tuple(r) for r in got] == [(None, None), (500, dt.date(2024, 3, 9))]
+
+
+def test_quantities_of_digits_only_read_like_any_other(spark):
+    texts = {"7": 7, " 007 ": 7, "9" * 18: 10**18 - 1, str(2**63 - 1): 2**63 - 1, str(2**63): None}
+    texts |= {"-7": -7, "7.0": 7, "+7": None, "7 7": None, "7\n": None, "": None}
+    fields = spark.createDataFrame([(text,) for text in texts], "q string")
+    got = fields.select("q", parse_quantity(F.col("q")).alias("n")).collect()
+    assert {row.q: row.n for row in got} == texts
+
+
+def test_plain_digits_are_not_matched_with_a_pattern(spark):
+    quantity = parse_quantity(F.col("q"))
+    plan = spark.range(1).select(F.col("id").cast("string").alias("q")).select(quantity)
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.index("ltrim(") < text.index("regexp_extract")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from plantline.operators import ingest, names, ordering, performance, reconcile, spc, validate
 from plantline.plans import warehouse as stored_loads
 from plantline.plans.warehouse import LoadOptions, Warehouse
-from plantline.session import materialize
+from plantline.session import load_settings, materialize
 from plantline.sources.drop_tables import read_drop_tables
 
 
@@ -122,3 +123,17 @@ def test_deliveries_are_stored_without_shuffling_or_sorting(spark, small_dir, tm
     [(plan, open_folders)] = found
     assert "Exchange" not in plan and open_folders > 1
     assert spark.conf.get(key) == before
+
+
+def test_loads_cut_stored_lines_into_more_tasks(spark, tmp_path):
+    # One file of about 48 MB.
+    numbers = spark.range(6_000_000).select(F.xxhash64("id").alias("n")).coalesce(1)
+    numbers.write.parquet(str(tmp_path / "numbers"))
+
+    def tasks():
+        return spark.read.parquet(str(tmp_path / "numbers")).rdd.getNumPartitions()
+
+    usual = tasks()
+    with load_settings(spark):
+        assert tasks() > usual
+    assert tasks() == usual
